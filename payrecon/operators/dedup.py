@@ -23,9 +23,13 @@ SETTLEMENT_ARRIVAL = ("source_file", "line_no")
 
 def first_arrival(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per distinct ``key``: the row that is first in ``order``, unchanged."""
+    rest = [c for c in df.columns if c != key]
     packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                      F.struct(*[F.col(c) for c in df.columns]).alias("row"))
-    return df.groupBy(key).agg(F.min(packed).alias("_first")).select("_first.row.*")
+                      F.struct(*[F.col(c) for c in rest]).alias("row"))
+    first = df.groupBy(key).agg(F.min(packed).alias("_first"))
+    # The grouping key is passed through as is, so the output stays hash
+    # partitioned on it and a following join on the key needs no new shuffle.
+    return first.select(*[F.col(key) if c == key else F.col(f"_first.row.`{c}`").alias(c) for c in df.columns])
 
 
 def dedup_payments(standardized: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrecon.functions import decimal_from_text, timestamp_from_text, utf8_text
-from payrecon.schemas import PAYMENT_FIELDS, PAYMENT_PAYLOAD_SCHEMA
+from payrecon.schemas import PAYMENT_FIELDS
 
 ENVELOPE_TAIL = ["topic", "partition", "offset", "timestamp", "timestampType"]
 
@@ -45,13 +45,16 @@ def stamp_lineage(df: DataFrame, time_col: str, as_of: datetime | None = None,
 def inflate_payload(decoded: DataFrame) -> DataFrame:
     """Parse the JSON value into the twelve payload fields as text, beside the envelope.
 
-    Broken JSON, a NULL value or anything but an object gives NULL fields and
-    keeps the row.
+    ``json_tuple`` reads each document once for all twelve fields, and being a
+    generator it keeps later filters on the fields from being pushed below the
+    parse (where each field reference would parse the document again).  A
+    string gives its decoded content, a number its numeric text, other values
+    their JSON text.  Broken JSON, a NULL value or anything but an object
+    gives NULL fields and keeps the row.
     """
-    fields = F.from_json(F.col("value"), PAYMENT_PAYLOAD_SCHEMA)
     extra = [c for c in decoded.columns if c not in {"key", "value", *ENVELOPE_TAIL}]
     return decoded.select(
-        *[fields[f].alias(f) for f in PAYMENT_FIELDS],
+        F.json_tuple(F.col("value"), *PAYMENT_FIELDS).alias(*PAYMENT_FIELDS),
         "key",
         *ENVELOPE_TAIL,
         *extra,
