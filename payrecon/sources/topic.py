@@ -42,8 +42,8 @@ def read_topic(spark: SparkSession, options: dict[str, str]) -> DataFrame:
 
 
 def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream message envelopes from Parquet files landing in ``path``; each file is read once."""
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    """Stream message envelopes from Parquet files landing under ``path`` (any depth); each file is read once."""
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
