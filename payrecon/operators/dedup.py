@@ -1,12 +1,11 @@
 """First-arrival deduplication for batch input.
 
 The survivor of each key is the row that arrived first by an explicit arrival
-order.  It is computed as ``min(struct(order..., row))`` per key, an ordinary
+order.  It is computed as ``min_by(row, arrival)`` per key, an ordinary
 aggregate: Spark combines it map-side before the shuffle, so a key that holds a
 large share of all rows (a client re-sending one transaction all month) is
-reduced to one row per input partition instead of landing whole in one task.
-Ties in the arrival order fall back to the whole row, so the result is
-deterministic and identical repeats collapse.
+reduced to one row per input partition instead of landing whole in one task,
+as a ``row_number`` window over the key would do.
 """
 
 from __future__ import annotations
@@ -22,14 +21,18 @@ SETTLEMENT_ARRIVAL = ("source_file", "line_no")
 
 
 def first_arrival(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """One row per distinct ``key``: the row that is first in ``order``, unchanged."""
+    """One row per distinct ``key``: the row that is first in ``order``, unchanged.
+
+    ``min_by`` compares only the small ordering struct, not the whole row; a
+    hash of the row breaks ties in the arrival order, so identical repeats
+    collapse and the survivor never depends on partitioning.
+    """
     rest = [c for c in df.columns if c != key]
-    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                      F.struct(*[F.col(c) for c in rest]).alias("row"))
-    first = df.groupBy(key).agg(F.min(packed).alias("_first"))
+    ordering = F.struct(*[F.col(c) for c in order], F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tie"))
+    first = df.groupBy(key).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), ordering).alias("_first"))
     # The grouping key is passed through as is, so the output stays hash
     # partitioned on it and a following join on the key needs no new shuffle.
-    return first.select(*[F.col(key) if c == key else F.col(f"_first.row.`{c}`").alias(c) for c in df.columns])
+    return first.select(*[F.col(key) if c == key else F.col(f"_first.`{c}`").alias(c) for c in df.columns])
 
 
 def dedup_payments(standardized: DataFrame) -> DataFrame:

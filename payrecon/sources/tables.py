@@ -22,7 +22,21 @@ VERSION_PREFIX = "v"
 
 def input_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the input table ``name`` from a folder of ``<name>.parquet`` tables."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_input(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than task slots over all of them.
+
+    A table stored as one or a few row groups is read by as many tasks; the
+    CPU-heavy parsing after the scan would then use a single core.  Large
+    inputs already have more splits than slots and are returned unchanged, so
+    no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def workspace_root(spark: SparkSession) -> str:
