@@ -23,12 +23,12 @@ SETTLEMENT_ARRIVAL = ("source_file", "line_no")
 def first_arrival(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per distinct ``key``: the row that is first in ``order``, unchanged.
 
-    ``min_by`` compares only the small ordering struct, not the whole row; a
-    hash of the row breaks ties in the arrival order, so identical repeats
-    collapse and the survivor never depends on partitioning.
+    Rows that tie in ``order`` are ranked by their remaining columns in column
+    order (ascending, NULL first), so identical repeats collapse and the
+    survivor never depends on partitioning or task timing.
     """
     rest = [c for c in df.columns if c != key]
-    ordering = F.struct(*[F.col(c) for c in order], F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tie"))
+    ordering = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest if c not in order])
     first = df.groupBy(key).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), ordering).alias("_first"))
     # The grouping key is passed through as is, so the output stays hash
     # partitioned on it and a following join on the key needs no new shuffle.

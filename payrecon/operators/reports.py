@@ -84,10 +84,6 @@ def pair_mismatches(reconciled: DataFrame) -> DataFrame:
                     rrn_differs.alias("rrn_differs")))
 
 
-def _arrival(order: tuple[str, ...]) -> Column:
-    return F.struct(*[F.col(c) for c in order])
-
-
 def status_losses(rows: DataFrame, key: str, status: str, order: tuple[str, ...],
                   extra: tuple[str, ...] = ()) -> DataFrame:
     """Keys whose later rows carry another status than the first arrival kept.
@@ -98,7 +94,8 @@ def status_losses(rows: DataFrame, key: str, status: str, order: tuple[str, ...]
     rows less those carrying the kept status.
     """
     c = F.col
-    arrival = _arrival(order)
+    ties = [x for x in rows.columns if x != key and x not in order]
+    arrival = F.struct(*[c(x) for x in order], *[c(x) for x in ties])
     picked = [c(x) for x in extra]
     per_status = rows.groupBy(key, status).agg(
         F.count(F.lit(1)).alias("n"),
@@ -226,3 +223,27 @@ def settlement_file_audit(typed: DataFrame, silver: DataFrame) -> DataFrame:
     return (files.join(kept, "source_file", "left")
             .select("source_file", "lines", "rescued", "rejected",
                     F.coalesce(c("kept"), F.lit(0)).cast("bigint").alias("kept"), "first_line", "last_line"))
+
+
+def settlement_lag(reconciled: DataFrame) -> DataFrame:
+    """Per settlement day: matched pairs and the hours from payment initiation to settlement.
+
+    Only pairs with both times count.  ``over_day`` counts pairs settled more
+    than 24 hours after initiation, the pending service level.
+    """
+    c = F.col
+    pairs = reconciled.filter(c("upi_txn_id").isNotNull() & c("settlement_txn_id").isNotNull()
+                              & c("initiated_timestamp").isNotNull() & c("settled_timestamp").isNotNull())
+    lag = (F.unix_micros(c("settled_timestamp")) - F.unix_micros(c("initiated_timestamp"))) / F.lit(3_600_000_000.0)
+    return (pairs.withColumn("lag_hours", lag).groupBy(F.to_date("settled_timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg("lag_hours").alias("mean_lag_hours"),
+        F.max("lag_hours").alias("max_lag_hours"), F.count_if(c("lag_hours") > 24).alias("over_day"),
+        F.count_if(c("lag_hours") < 0).alias("settled_before_initiated")))
+
+
+def bank_pair_exceptions(reconciled: DataFrame) -> DataFrame:
+    """Per payer bank and payee bank: reconciled payments, exceptions among them and their rate."""
+    c = F.col
+    return (reconciled.filter(c("upi_txn_id").isNotNull()).groupBy("payer_bank", "payee_bank").agg(
+        F.count(F.lit(1)).alias("payments"), F.count_if(c("flag") == 1).alias("exceptions"))
+        .withColumn("exception_rate", c("exceptions") / c("payments")))

@@ -563,3 +563,17 @@ def export_settlement_csv(spark: SparkSession, tables_dir: str, time_zone: str =
     path = f"{tables.new_workspace(spark, 'export')}/settlements_csv"
     export_csv(_settlement_rows(spark, tables_dir), path, SETTLEMENT_FIELDS)
     return read_csv_folder(spark, path, SETTLEMENT_FIELDS)
+
+
+def settlement_lag_summary(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                           time_zone: str = "UTC") -> DataFrame:
+    """Per settlement day: matched pairs and their initiation-to-settlement lag in hours."""
+    _start(spark, time_zone)
+    return reports.settlement_lag(_reconciled(spark, tables_dir, as_of))
+
+
+def bank_pair_exception_rates(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                              time_zone: str = "UTC") -> DataFrame:
+    """Per payer and payee bank: reconciled payments, exceptions and the exception rate."""
+    _start(spark, time_zone)
+    return reports.bank_pair_exceptions(_reconciled(spark, tables_dir, as_of))

@@ -73,7 +73,11 @@ standardized AS (
   FROM checked WHERE is_valid),
 pay_silver AS (
   SELECT * FROM standardized
-  QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY "timestamp", "partition", "offset") = 1)"""
+  QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY "timestamp", "partition", "offset",
+    rrn NULLS FIRST, payer_vpa NULLS FIRST, payee_vpa NULLS FIRST, payer_bank NULLS FIRST, payee_bank NULLS FIRST,
+    amount NULLS FIRST, txn_type NULLS FIRST, channel NULLS FIRST, status NULLS FIRST,
+    npci_response_code NULLS FIRST, initiated_timestamp NULLS FIRST, key NULLS FIRST, topic NULLS FIRST,
+    timestampType NULLS FIRST) = 1)"""
 
 SETTLEMENT_CTES = f"""
 st_typed AS (
@@ -111,7 +115,9 @@ st_valid AS (
   FROM st_checked WHERE is_valid),
 st_silver AS (
   SELECT * FROM st_valid
-  QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY source_file, line_no) = 1)"""
+  QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY source_file, line_no, rrn NULLS FIRST,
+    settlement_amount NULLS FIRST, settlement_status NULLS FIRST, settlement_date NULLS FIRST,
+    settled_timestamp NULLS FIRST) = 1)"""
 
 
 def _outcome(aged_pair: str, fresh_pair: str, within_sla: str, stale: str) -> str:
@@ -141,7 +147,7 @@ RECONCILE_CTES = f"""{PAYMENT_CTES},
 joined AS (
   SELECT p.txn_id AS upi_txn_id, s.txn_id AS settlement_txn_id, p.rrn AS upi_trans_rrn, s.rrn AS settlement_rrn,
          p.amount AS upi_trans_amount, s.settlement_amount, p.status, s.settlement_status, p.initiated_timestamp,
-         s.settlement_date, s.settled_timestamp, p.payee_vpa
+         s.settlement_date, s.settled_timestamp, p.payee_vpa, p.payer_bank, p.payee_bank
   FROM (SELECT * FROM pay_silver WHERE status IN ('PENDING', 'SUCCESS')) p
   FULL OUTER JOIN st_silver s ON p.txn_id = s.txn_id),
 rec AS (
@@ -252,7 +258,11 @@ WHERE upi_txn_id IS NOT NULL AND settlement_txn_id IS NOT NULL
   AND (upi_trans_amount IS DISTINCT FROM settlement_amount OR upi_trans_rrn IS DISTINCT FROM settlement_rrn)"""
 STATUS_UPDATE_LOSSES_SQL = f"""WITH {PAYMENT_CTES},
 o AS (SELECT txn_id, status,
-             row_number() OVER (PARTITION BY txn_id ORDER BY "timestamp", "partition", "offset") AS rn,
+             row_number() OVER (PARTITION BY txn_id ORDER BY "timestamp", "partition", "offset",
+               rrn NULLS FIRST, payer_vpa NULLS FIRST, payee_vpa NULLS FIRST, payer_bank NULLS FIRST,
+               payee_bank NULLS FIRST, amount NULLS FIRST, txn_type NULLS FIRST, channel NULLS FIRST,
+               status NULLS FIRST, npci_response_code NULLS FIRST, initiated_timestamp NULLS FIRST,
+               key NULLS FIRST, topic NULLS FIRST, timestampType NULLS FIRST) AS rn,
              count(*) OVER (PARTITION BY txn_id) AS total FROM standardized),
 k AS (SELECT txn_id, status AS kept_status FROM o WHERE rn = 1),
 l AS (SELECT txn_id, status AS last_status, total FROM o WHERE rn = total)
@@ -262,7 +272,9 @@ FROM k JOIN l USING (txn_id)
 WHERE EXISTS (SELECT 1 FROM o WHERE o.txn_id = k.txn_id AND o.status <> k.kept_status)"""
 SETTLEMENT_CORRECTION_LOSSES_SQL = f"""WITH {SETTLEMENT_CTES},
 o AS (SELECT txn_id, settlement_status, source_file,
-             row_number() OVER (PARTITION BY txn_id ORDER BY source_file, line_no) AS rn,
+             row_number() OVER (PARTITION BY txn_id ORDER BY source_file, line_no, rrn NULLS FIRST,
+               settlement_amount NULLS FIRST, settlement_status NULLS FIRST, settlement_date NULLS FIRST,
+               settled_timestamp NULLS FIRST) AS rn,
              count(*) OVER (PARTITION BY txn_id) AS total FROM st_valid),
 k AS (SELECT txn_id, settlement_status AS kept_status, source_file AS kept_file FROM o WHERE rn = 1),
 l AS (SELECT txn_id, settlement_status AS last_status, source_file AS last_file, total FROM o WHERE rn = total)
@@ -289,6 +301,20 @@ SELECT payee_vpa, count(*) AS payments, count(*) FILTER (WHERE flag = 1) AS flag
        CAST(sum(upi_trans_amount) FILTER (WHERE flag = 1) AS DECIMAL(20,2)) AS flagged_amount
 FROM rec WHERE upi_txn_id IS NOT NULL GROUP BY payee_vpa"""
 
+SETTLEMENT_LAG_SQL = f"""WITH {RECONCILE_CTES},
+p AS (SELECT CAST(settled_timestamp AS DATE) AS day,
+             (epoch_us(settled_timestamp) - epoch_us(initiated_timestamp)) / 3600000000.0 AS lag_hours
+      FROM rec WHERE upi_txn_id IS NOT NULL AND settlement_txn_id IS NOT NULL
+        AND initiated_timestamp IS NOT NULL AND settled_timestamp IS NOT NULL)
+SELECT day, count(*) AS pairs, avg(lag_hours) AS mean_lag_hours, max(lag_hours) AS max_lag_hours,
+       count(*) FILTER (WHERE lag_hours > 24) AS over_day,
+       count(*) FILTER (WHERE lag_hours < 0) AS settled_before_initiated
+FROM p GROUP BY day"""
+BANK_PAIR_EXCEPTIONS_SQL = f"""WITH {RECONCILE_CTES}
+SELECT payer_bank, payee_bank, count(*) AS payments, count(*) FILTER (WHERE flag = 1) AS exceptions,
+       count(*) FILTER (WHERE flag = 1) / count(*) AS exception_rate
+FROM rec WHERE upi_txn_id IS NOT NULL GROUP BY ALL"""
+
 # ------------------------------------------------------------------ event log and progress
 
 EVENT_CTES = """

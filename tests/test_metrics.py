@@ -122,7 +122,7 @@ def test_upsert_sets_only_named_columns_and_is_idempotent(spark):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
-def test_versioned_table_upsert_round(spark):
+def test_versioned_table_upsert_twice(spark):
     path = f"{tables.new_workspace(spark, 'test-upsert')}/run_metrics"
     assert tables.create_once(spark.createDataFrame([], RUN_METRICS_SCHEMA), path)
     assert not tables.create_once(spark.createDataFrame([], RUN_METRICS_SCHEMA), path)

@@ -40,6 +40,8 @@ CASES = {
     "partition_offset_audit": O.PARTITION_OFFSETS_SQL,
     "variant_outcome_diff": O.VARIANT_DIFFERENCES_SQL,
     "payee_exception_totals": O.PAYEE_EXCEPTIONS_SQL,
+    "settlement_lag_summary": O.SETTLEMENT_LAG_SQL,
+    "bank_pair_exception_rates": O.BANK_PAIR_EXCEPTIONS_SQL,
     "flow_row_counts": O.FLOW_ROW_COUNTS_SQL,
     "flow_time_bounds": O.FLOW_TIME_BOUNDS_SQL,
     "layer_durations": O.LAYER_DURATIONS_SQL,
