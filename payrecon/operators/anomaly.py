@@ -51,13 +51,23 @@ def zscore(value: Column, mean: Column, stddev: Column) -> Column:
     return F.when(stddev != 0, (value.cast("double") - mean) / stddev)
 
 
+def attach_baseline(run_metrics: DataFrame, statistics: DataFrame) -> DataFrame:
+    """Every run with its pipeline's baseline statistics row (one row per pipeline, so it is broadcast)."""
+    return run_metrics.join(statistics, "pipeline_id", "left")
+
+
+def zscores(with_baseline: DataFrame) -> DataFrame:
+    """Add ``<m>_zscore`` for each dense metric of runs carrying their baseline statistics."""
+    return with_baseline.withColumns({
+        f"{m}_zscore": zscore(F.col(m), F.col(f"{m}_mean"), F.col(f"{m}_stddev")) for m in DENSE_METRICS})
+
+
 def score_runs(run_metrics: DataFrame, statistics: DataFrame, keep_statistics: bool = False) -> DataFrame:
     """Every run with its metrics and the z-scores of the dense metrics against its pipeline."""
-    joined = run_metrics.join(statistics, "pipeline_id", "left")
-    scores = [zscore(F.col(m), F.col(f"{m}_mean"), F.col(f"{m}_stddev")).alias(f"{m}_zscore")
-              for m in DENSE_METRICS]
+    scored = zscores(attach_baseline(run_metrics, statistics))
     keep = [c for c in statistics.columns if c != "pipeline_id"] if keep_statistics else []
-    return joined.select("run_id", "pipeline_id", "run_date", *RUN_METRICS, *scores, *keep)
+    return scored.select("run_id", "pipeline_id", "run_date", *RUN_METRICS,
+                         *[f"{m}_zscore" for m in DENSE_METRICS], *keep)
 
 
 def _candidate(metric: str) -> Column:
@@ -96,6 +106,44 @@ def detect_anomalies(scored_with_statistics: DataFrame) -> DataFrame:
             .select(*ANOMALY_COLUMNS))
 
 
+def _one_rule(scored_with_statistics: DataFrame, rule: str, metrics: list[str]) -> DataFrame:
+    c = F.col
+    null_d = F.lit(None).cast("double")
+    cands = []
+    for m in metrics:
+        value = c(m).cast("double")
+        if rule == "zscore":
+            z = c(f"{m}_zscore")
+            hit = F.coalesce(F.abs(z) > ZSCORE_LIMIT, F.lit(False))
+            cand = (z, c(f"{m}_mean"), c(f"{m}_stddev"), null_d)
+        elif rule == "threshold":
+            hit = F.coalesce(value >= c(f"{m}_threshold"), F.lit(False))
+            cand = (null_d, null_d, null_d, c(f"{m}_threshold"))
+        else:
+            hit = F.coalesce(value < VOLUME_FLOOR, F.lit(False))
+            cand = (null_d, null_d, null_d, null_d)
+        cands.append(F.struct(F.lit(m).alias("metric"), F.when(hit, F.lit(rule)).alias("rule"),
+                              value.alias("value"), cand[0].alias("zscore"), cand[1].alias("mean"),
+                              cand[2].alias("stddev"), cand[3].alias("threshold")))
+    return (scored_with_statistics.select("run_id", "pipeline_id", "run_date", F.inline(F.array(*cands)))
+            .filter(F.col("rule").isNotNull()).select(*ANOMALY_COLUMNS))
+
+
+def zscore_anomalies(scored_with_statistics: DataFrame) -> DataFrame:
+    """Dense metrics whose |z| exceeds the limit."""
+    return _one_rule(scored_with_statistics, "zscore", DENSE_METRICS)
+
+
+def threshold_anomalies(scored_with_statistics: DataFrame) -> DataFrame:
+    """Rare metrics at or above their baseline maximum."""
+    return _one_rule(scored_with_statistics, "threshold", RARE_METRICS)
+
+
+def low_volume_anomalies(scored_with_statistics: DataFrame) -> DataFrame:
+    """Bronze counts below the volume floor."""
+    return _one_rule(scored_with_statistics, "low_volume", VOLUME_METRICS)
+
+
 def anomaly_payloads(anomalies: DataFrame) -> DataFrame:
     """One JSON document per run: flagged metric -> its non-NULL value, zscore, mean, stddev, threshold."""
     entry = F.struct("value", "zscore", "mean", "stddev", "threshold")

@@ -282,3 +282,34 @@ def settlement_windows(events: DataFrame) -> DataFrame:
     """Each update's settlement bronze flow window as (update_id, run_start, run_end)."""
     return (flow_time_bounds(events).filter(F.col("flow") == "settlements_bronze")
             .select("update_id", F.col("first_time").alias("run_start"), F.col("last_time").alias("run_end")))
+
+
+def rescued_counts(settlement_bronze: DataFrame, run_col: str = "run_id") -> DataFrame:
+    """Settlement bronze rows per run whose ``_rescued_data`` is set."""
+    return settlement_bronze.groupBy(run_col).agg(
+        F.count_if(F.col("_rescued_data").isNotNull()).alias("settlement_rescued_count"))
+
+
+def reject_counts(quarantine: DataFrame, metric: str, run_col: str = "run_id") -> DataFrame:
+    """Quarantined rows per run, named ``metric``."""
+    return quarantine.groupBy(run_col).agg(F.count(F.lit(1)).alias(metric))
+
+
+def rejection_rate(counts: DataFrame, rejected: str, bronze: str, name: str) -> DataFrame:
+    """Add ``name`` = rejected / bronze rows, 0 when there are no bronze rows."""
+    return counts.withColumn(name, ratio(F.col(rejected), F.col(bronze)))
+
+
+def consolidate_measurements(long: DataFrame, metrics: list[str], run_col: str = "run_id") -> DataFrame:
+    """Long measurements (run, ``metric``, ``value``) to one wide row per run.
+
+    The metric names are given, so the pivot needs no pass to discover them;
+    a metric measured twice for a run keeps its latest ``measured_at`` value
+    when that column exists, else its largest value.
+    """
+    c = F.col
+    if "measured_at" in long.columns:
+        value = F.max_by(c("value"), c("measured_at"))
+    else:
+        value = F.max(c("value"))
+    return long.groupBy(run_col).pivot("metric", metrics).agg(value)

@@ -97,6 +97,13 @@ def reconcilable_payments(silver: DataFrame) -> DataFrame:
     return silver.filter(F.col("status").isin("PENDING", "SUCCESS"))
 
 
+def register_reconcilable_view(silver: DataFrame, name: str = "reconcilable_payments") -> DataFrame:
+    """Register the reconcilable payments as a temporary view for SQL users and return them."""
+    view = reconcilable_payments(silver)
+    view.createOrReplaceTempView(name)
+    return view
+
+
 def rescue_settlement_fields(rows: DataFrame) -> DataFrame:
     """Type the settlement text fields; fields that do not parse become NULL.
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -52,6 +52,13 @@ PROGRESS_SCHEMA = T.StructType([
 ])
 
 
+RUNS_SCHEMA = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("started", T.TimestampType()),
+    T.StructField("finished", T.TimestampType()),
+])
+
+
 @dataclass
 class PipelineLayout:
     """Where one pipeline keeps its tables and checkpoints, under a shared root folder."""
@@ -119,11 +126,12 @@ def run_incremental(spark: SparkSession, inputs: Inputs, layout: PipelineLayout,
         q.awaitTermination()
         progress.extend(progress_rows(job_run_id, q))
 
-    pay_bronze = Q.payment_bronze(inputs.messages(spark))
+    started = datetime.now(timezone.utc)
+    pay_bronze = Q.payment_bronze(inputs.messages(spark), job_run_id)
     run(pay_bronze, "payments_bronze", "payments_bronze")
     q = Q.settlement_bronze_stream(spark, inputs.settlement_landing, layout.table("settlements_bronze"),
                                    layout.checkpoint("settlements_bronze"),
-                                   max_files_per_trigger=inputs.max_files_per_trigger)
+                                   max_files_per_trigger=inputs.max_files_per_trigger, run_id=job_run_id)
     q.awaitTermination()
     progress.extend(progress_rows(job_run_id, q))
 
@@ -137,12 +145,13 @@ def run_incremental(spark: SparkSession, inputs: Inputs, layout: PipelineLayout,
     def settlement_stream() -> DataFrame:
         return Q.read_appended_stream(spark, layout.table("settlements_bronze"), Q.SETTLEMENT_BRONZE_SCHEMA)
 
-    run(Q.payment_quarantine(inflated_stream()), "payments_quarantine", "payments_quarantine")
+    run(Q.payment_quarantine(inflated_stream(), job_run_id), "payments_quarantine", "payments_quarantine")
     pay_silver = Q.payment_silver(inflated_stream(), exact_first=exact_first)
     run(pay_silver, "payments_silver", "payments_silver")
     st_silver = Q.settlement_silver(settlement_stream(), exact_first=exact_first)
     run(st_silver, "settlements_silver", "settlements_silver")
-    run(Q.settlement_quarantine(settlement_stream()), "settlements_quarantine", "settlements_quarantine")
+    run(Q.settlement_quarantine(settlement_stream(), job_run_id), "settlements_quarantine",
+        "settlements_quarantine")
 
     payments = spark.read.schema(pay_silver.schema).parquet(layout.table("payments_silver"))
     settlements = spark.read.schema(st_silver.schema).parquet(layout.table("settlements_silver"))
@@ -150,6 +159,40 @@ def run_incremental(spark: SparkSession, inputs: Inputs, layout: PipelineLayout,
 
     if progress:
         tables.append_table(spark.createDataFrame(progress, PROGRESS_SCHEMA), layout.table("stream_progress"))
+    tables.append_table(spark.createDataFrame([(job_run_id, started, datetime.now(timezone.utc))], RUNS_SCHEMA),
+                        layout.table("runs"))
     return {name: layout.table(name) for name in (
         "payments_bronze", "settlements_bronze", "payments_inflated", "payments_quarantine", "payments_silver",
-        "settlements_silver", "settlements_quarantine", "reconciled", "stream_progress")}
+        "settlements_silver", "settlements_quarantine", "reconciled", "stream_progress", "runs")}
+
+
+def run_counts(spark: SparkSession, layout: PipelineLayout) -> DataFrame:
+    """Per run of this pipeline: bronze, rescued and rejected row counts and the rejection rates.
+
+    Counted from the rows each run wrote to its own tables, so a run with no
+    input reports zeros.
+    """
+    from pyspark.sql import functions as F
+
+    from payrecon.operators import metrics
+
+    runs = spark.read.schema(RUNS_SCHEMA).parquet(layout.table("runs")).select("run_id").distinct()
+    pay_bronze = spark.read.parquet(layout.table("payments_bronze"))
+    st_bronze = Q.read_appended(spark, layout.table("settlements_bronze"), Q.SETTLEMENT_BRONZE_SCHEMA)
+    parts = [
+        metrics.reject_counts(pay_bronze, "txn_bronze_count"),
+        metrics.reject_counts(st_bronze, "settlement_bronze_count"),
+        metrics.rescued_counts(st_bronze),
+        metrics.reject_counts(spark.read.parquet(layout.table("payments_quarantine")), "txn_silver_reject_count"),
+        metrics.reject_counts(spark.read.parquet(layout.table("settlements_quarantine")),
+                              "settlement_silver_rejected_count"),
+    ]
+    out = runs
+    for part in parts:
+        out = out.join(part, "run_id", "left")
+    counts = ["txn_bronze_count", "settlement_bronze_count", "settlement_rescued_count", "txn_silver_reject_count",
+              "settlement_silver_rejected_count"]
+    out = out.fillna(0, subset=counts)
+    out = metrics.rejection_rate(out, "txn_silver_reject_count", "txn_bronze_count", "txn_rejection_rate")
+    return metrics.rejection_rate(out, "settlement_silver_rejected_count", "settlement_bronze_count",
+                                  "settlement_rejection_rate")

@@ -46,9 +46,9 @@ def read_table_stream(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.readStream.schema(schema).parquet(path)
 
 
-def payment_bronze(messages: DataFrame) -> DataFrame:
-    """Bronze rows of a message stream: text key and value, envelope, ingestion time."""
-    return parse.stamp_lineage(parse.decode_envelope(messages), "upi_bronze_ingestion_time")
+def payment_bronze(messages: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Bronze rows of a message stream: text key and value, envelope, ingestion time and run id."""
+    return parse.stamp_lineage(parse.decode_envelope(messages), "upi_bronze_ingestion_time", run_id=run_id)
 
 
 def number_lines(rows: DataFrame) -> DataFrame:
@@ -63,14 +63,15 @@ def number_lines(rows: DataFrame) -> DataFrame:
     return pos.withColumn("line_no", rank.cast("int")).drop("_pos")
 
 
-def settlement_bronze_rows(rows: DataFrame) -> DataFrame:
+def settlement_bronze_rows(rows: DataFrame, run_id: str | None = None) -> DataFrame:
     """Typed, rescued and stamped settlement rows of one batch of landed lines."""
-    return parse.stamp_lineage(quality.rescue_settlement_fields(number_lines(rows)), "ingested_time")
+    return parse.stamp_lineage(quality.rescue_settlement_fields(number_lines(rows)), "ingested_time",
+                               run_id=run_id)
 
 
 def settlement_bronze_stream(spark: SparkSession, landing: str, path: str, checkpoint: str,
                              name: str = "settlements_bronze", max_files_per_trigger: int | None = None,
-                             available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True, run_id: str | None = None) -> StreamingQuery:
     """Stream settlement CSV files landing under ``landing`` into the settlement bronze table at ``path``.
 
     Each micro-batch is numbered, typed and rescued as a batch and written to
@@ -81,7 +82,7 @@ def settlement_bronze_stream(spark: SparkSession, landing: str, path: str, check
     rows = read_csv_stream(spark, landing, SETTLEMENT_FIELDS, max_files_per_trigger=max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        settlement_bronze_rows(batch).write.mode("overwrite").parquet(f"{path.rstrip('/')}/b{batch_id:010d}")
+        settlement_bronze_rows(batch, run_id).write.mode("overwrite").parquet(f"{path.rstrip('/')}/b{batch_id:010d}")
 
     writer = (rows.writeStream.foreachBatch(write_batch).queryName(name)
               .option("checkpointLocation", checkpoint))
@@ -108,6 +109,7 @@ SETTLEMENT_BRONZE_SCHEMA = T.StructType(
        T.StructField("source_file", T.StringType()),
        T.StructField("_rescued_data", T.StringType()),
        T.StructField("line_no", T.IntegerType()),
+       T.StructField("run_id", T.StringType()),
        T.StructField("ingested_time", T.TimestampType())])
 
 
@@ -116,8 +118,9 @@ def payment_inflated(bronze: DataFrame, as_of: datetime | None = None) -> DataFr
     return parse.add_time_parts(parse.flag_late(parse.type_payments(parse.inflate_payload(bronze)), as_of))
 
 
-def payment_quarantine(inflated: DataFrame) -> DataFrame:
-    return quality.quarantine_payments(inflated)
+def payment_quarantine(inflated: DataFrame, run_id: str | None = None) -> DataFrame:
+    out = quality.quarantine_payments(inflated)
+    return out if run_id is None else out.withColumn("run_id", F.lit(run_id))
 
 
 def payment_silver(inflated: DataFrame, delay: str = PAYMENT_DELAY, exact_first: bool = True) -> DataFrame:
@@ -135,5 +138,6 @@ def settlement_silver(bronze: DataFrame, delay: str = SETTLEMENT_DELAY, exact_fi
                                   exact_first)
 
 
-def settlement_quarantine(bronze: DataFrame) -> DataFrame:
-    return quality.quarantine_settlements(bronze)
+def settlement_quarantine(bronze: DataFrame, run_id: str | None = None) -> DataFrame:
+    out = quality.quarantine_settlements(bronze)
+    return out if run_id is None else out.withColumn("run_id", F.lit(run_id))

@@ -69,3 +69,20 @@ def test_summary_names_first_layer(spark):
     got = {r.run_id: r for r in anomaly.summarize_anomalies(rows).collect()}
     assert got["r1"].first_layer == "silver" and got["r1"].metrics == ["gold_duration", "txn_silver_count"]
     assert got["r2"].first_layer is None and "total_duration" in got["r2"].summary
+
+
+def test_single_rules_agree_with_combined_detection(spark):
+    base = [("A", {"txn_bronze_count": 100 + (i % 3), "settlement_bronze_count": 5 + (i % 2),
+                   "orphan_record_count": i % 2}) for i in range(10)]
+    runs = _runs(spark, base + [("A", {"txn_bronze_count": 3, "settlement_bronze_count": 5,
+                                       "orphan_record_count": 1})])
+    stats = anomaly.baseline_statistics(anomaly.baseline_runs(runs, 10))
+    scored = anomaly.score_runs(runs, stats, keep_statistics=True)
+    combined = {(r.run_id, r.metric, r.rule) for r in anomaly.detect_anomalies(scored).collect()}
+    z = {(r.run_id, r.metric, r.rule) for r in anomaly.zscore_anomalies(scored).collect()}
+    t = {(r.run_id, r.metric, r.rule) for r in anomaly.threshold_anomalies(scored).collect()}
+    low = {(r.run_id, r.metric, r.rule) for r in anomaly.low_volume_anomalies(scored).collect()}
+    shadowed = {(run, m, "low_volume") for (run, m, _) in z}
+    assert combined == z | t | (low - shadowed)
+    assert ("r010", "txn_bronze_count", "zscore") in combined
+    assert ("r010", "txn_bronze_count", "low_volume") in low

@@ -131,3 +131,20 @@ def test_versioned_table_upsert_twice(spark):
     second = _apply_run_updates(spark, path, updates)
     assert first.count() == 2
     assert sorted(first.collect()) == sorted(second.collect())
+
+
+def test_per_run_counts_and_consolidation(spark):
+    bronze = spark.createDataFrame([("r1", '{"a":"x"}'), ("r1", None), ("r2", None)],
+                                   "run_id string, _rescued_data string")
+    q = spark.createDataFrame([("r1",), ("r1",), ("r2",)], "run_id string")
+    counts = metrics.rescued_counts(bronze).join(metrics.reject_counts(q, "settlement_silver_rejected_count"), "run_id")
+    got = {r.run_id: (r.settlement_rescued_count, r.settlement_silver_rejected_count) for r in counts.collect()}
+    assert got == {"r1": (1, 2), "r2": (0, 1)}
+    rates = metrics.rejection_rate(spark.createDataFrame([("r1", 2, 4), ("r2", 0, 0)], "run_id string, rej long, n long"),
+                                   "rej", "n", "rate")
+    assert {r.run_id: r.rate for r in rates.collect()} == {"r1": 0.5, "r2": 0.0}
+    long = spark.createDataFrame([("r1", "gold_count", 5.0, T0), ("r1", "gold_count", 7.0, T0 + timedelta(minutes=1)),
+                                  ("r2", "txn_bronze_count", 3.0, T0)],
+                                 "run_id string, metric string, value double, measured_at timestamp")
+    wide = {r.run_id: r for r in metrics.consolidate_measurements(long, ["txn_bronze_count", "gold_count"]).collect()}
+    assert (wide["r1"].gold_count, wide["r1"].txn_bronze_count, wide["r2"].txn_bronze_count) == (7.0, None, 3.0)

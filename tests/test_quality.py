@@ -71,3 +71,14 @@ def test_settlement_rescue_and_rules(spark):
     assert q[7].failed_rules == ["status_value"] and q[8].failed_rules == ["status_value"]
     assert q[9].failed_rules == ["amount_range", "required_fields"]
     assert q[2]._rescued_data is not None
+
+
+def test_reconcilable_view_is_queryable(spark):
+    from payrecon.plans import batch
+    from tests.rows import AS_OF
+
+    silver = batch.payment_tables(messages(spark, [payload(txn_id="A"), payload(txn_id="B", status="FAILED"),
+                                                   payload(txn_id="C", status="PENDING")]), AS_OF).silver
+    quality.register_reconcilable_view(silver, "reconcilable_test_view")
+    ids = {r.txn_id for r in spark.sql("SELECT txn_id FROM reconcilable_test_view").collect()}
+    assert ids == {"A", "C"}

@@ -76,6 +76,14 @@ def test_incremental_runs_resume_and_drop_late_rows(spark):
                    "upi_bronze_ingestion_time", "silver_processed_timestamp").collect()), key=str)
     assert before == after
 
+    counts = {r.run_id: r for r in cycle.run_counts(spark, layout).collect()}
+    assert set(counts) == {"r1", "r2", "r3"}
+    assert (counts["r1"].txn_bronze_count, counts["r1"].txn_silver_reject_count) == (4, 1)
+    assert counts["r1"].settlement_bronze_count == 3 and counts["r1"].settlement_rescued_count == 1
+    assert counts["r1"].settlement_silver_rejected_count == 1
+    assert counts["r2"].txn_bronze_count == 3 and counts["r2"].settlement_bronze_count == 1
+    assert (counts["r3"].txn_bronze_count, counts["r3"].txn_rejection_rate) == (0, 0.0)
+
 
 def test_single_batch_run_equals_batch_job(spark):
     root = tables.new_workspace(spark, "test-stream-batch")
