@@ -15,28 +15,44 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "v"
 
 
+# Small, never-NULL columns that spread each input table evenly when hashed.
+SPREAD_KEYS = {
+    "payment_messages": ["partition", "offset"],
+    "settlement_rows": ["source_file", "line_no"],
+    "pipeline_events": ["id"],
+    "run_metrics": ["run_id"],
+    "stream_progress": ["query_run_id", "batch_id"],
+}
+
+
 def input_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the input table ``name`` from a folder of ``<name>.parquet`` tables."""
-    return spread_small_input(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_input(df, SPREAD_KEYS.get(name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
+def spread_small_input(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Spread a scan that yields fewer partitions than task slots over all of them.
 
     A table stored as one or a few row groups is read by as many tasks; the
     CPU-heavy parsing after the scan would then use a single core.  Large
     inputs already have more splits than slots and are returned unchanged, so
-    no shuffle is added at scale.
+    no shuffle is added at scale.  Hashing on a few small ``keys`` is
+    deterministic on retry, needs no sort, and keeps the scan pruned to the
+    columns a query uses; without keys the rows are dealt round-robin.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    if keys:
+        return df.repartition(slots, *[F.col(c) for c in keys])
+    return df.repartition(slots)
 
 
 def workspace_root(spark: SparkSession) -> str:
