@@ -176,8 +176,12 @@ def variant_differences(joined: DataFrame, as_of: datetime | None = None) -> Dat
     from payrecon.operators.reconcile import calendar_outcome, elapsed_outcome
 
     c = F.col
-    both = joined.select("*", elapsed_outcome(as_of).alias("elapsed_outcome"),
-                         calendar_outcome(as_of).alias("calendar_outcome"))
+    # Only the ageing rules of PENDING payments differ between the variants, so
+    # other records are dropped first; the filter on the payment side turns the
+    # full outer join into a left join fed by pending payments only.
+    pending = joined.filter(c("status") == "PENDING")
+    both = pending.select("*", elapsed_outcome(as_of).alias("elapsed_outcome"),
+                          calendar_outcome(as_of).alias("calendar_outcome"))
     return (both.filter(c("elapsed_outcome") != c("calendar_outcome"))
             .select(F.coalesce(c("upi_txn_id"), c("settlement_txn_id")).alias("txn_id"),
                     "elapsed_outcome", "calendar_outcome", "status", "settlement_status",
