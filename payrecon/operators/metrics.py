@@ -179,7 +179,7 @@ def stream_row_counts(progress: DataFrame) -> DataFrame:
 
 
 def stream_run_metrics(progress: DataFrame) -> DataFrame:
-    """Run counts of the notebook variant, from the source rows of its streaming queries.
+    """Run counts of the streaming-query pipeline, from the source rows of its queries.
 
     These count rows read by each query, not rows written.
     """

@@ -467,7 +467,7 @@ def stream_row_counts(spark: SparkSession, tables_dir: str, time_zone: str = "UT
 
 
 def record_stream_run_metrics(spark: SparkSession, tables_dir: str, time_zone: str = "UTC") -> DataFrame:
-    """Notebook-variant run counts from streaming progress, upserted by run id."""
+    """Run counts of the streaming-query pipeline from its progress records, upserted by run id."""
     _start(spark, time_zone)
     updates = metrics.stream_run_metrics(_progress(spark, tables_dir))
     path = f"{tables.new_workspace(spark, 'stream-run-metrics')}/run_metrics"

@@ -85,7 +85,7 @@ FLOW_COUNT_METRICS = {
     "gold_count": "reconciled",
 }
 
-# Notebook-variant run counts and the streaming query whose source rows feed them.
+# Run counts of the streaming-query pipeline and the query whose source rows feed each.
 STREAM_COUNT_METRICS = {
     "txn_bronze_count": "transactions_bronze",
     "settlement_bronze_count": "bronze_s3_unload",

@@ -121,23 +121,28 @@ def run_incremental(spark: SparkSession, inputs: Inputs, layout: PipelineLayout,
     job_run_id = job_run_id or f"run-{uuid.uuid4().hex[:12]}"
     progress: list[tuple] = []
 
-    def run(df: DataFrame, table: str, name: str) -> None:
-        q = Q.append_stream(df, layout.table(table), layout.checkpoint(table), name)
-        q.awaitTermination()
-        progress.extend(progress_rows(job_run_id, q))
+    def start(df: DataFrame, table: str, name: str) -> StreamingQuery:
+        return Q.append_stream(df, layout.table(table), layout.checkpoint(table), name)
+
+    def await_all(*queries: StreamingQuery) -> None:
+        # Independent queries run side by side; a stage starts only after the
+        # stages it reads from have finished.
+        for q in queries:
+            q.awaitTermination()
+        for q in queries:
+            progress.extend(progress_rows(job_run_id, q))
 
     started = datetime.now(timezone.utc)
     pay_bronze = Q.payment_bronze(inputs.messages(spark), job_run_id)
-    run(pay_bronze, "payments_bronze", "payments_bronze")
-    q = Q.settlement_bronze_stream(spark, inputs.settlement_landing, layout.table("settlements_bronze"),
+    await_all(
+        start(pay_bronze, "payments_bronze", "payments_bronze"),
+        Q.settlement_bronze_stream(spark, inputs.settlement_landing, layout.table("settlements_bronze"),
                                    layout.checkpoint("settlements_bronze"),
-                                   max_files_per_trigger=inputs.max_files_per_trigger, run_id=job_run_id)
-    q.awaitTermination()
-    progress.extend(progress_rows(job_run_id, q))
+                                   max_files_per_trigger=inputs.max_files_per_trigger, run_id=job_run_id))
 
     inflated = Q.payment_inflated(Q.read_table_stream(spark, layout.table("payments_bronze"), pay_bronze.schema),
                                   as_of)
-    run(inflated, "payments_inflated", "payments_inflated")
+    await_all(start(inflated, "payments_inflated", "payments_inflated"))
 
     def inflated_stream() -> DataFrame:
         return Q.read_table_stream(spark, layout.table("payments_inflated"), inflated.schema)
@@ -145,13 +150,14 @@ def run_incremental(spark: SparkSession, inputs: Inputs, layout: PipelineLayout,
     def settlement_stream() -> DataFrame:
         return Q.read_appended_stream(spark, layout.table("settlements_bronze"), Q.SETTLEMENT_BRONZE_SCHEMA)
 
-    run(Q.payment_quarantine(inflated_stream(), job_run_id), "payments_quarantine", "payments_quarantine")
     pay_silver = Q.payment_silver(inflated_stream(), exact_first=exact_first)
-    run(pay_silver, "payments_silver", "payments_silver")
     st_silver = Q.settlement_silver(settlement_stream(), exact_first=exact_first)
-    run(st_silver, "settlements_silver", "settlements_silver")
-    run(Q.settlement_quarantine(settlement_stream(), job_run_id), "settlements_quarantine",
-        "settlements_quarantine")
+    await_all(
+        start(Q.payment_quarantine(inflated_stream(), job_run_id), "payments_quarantine", "payments_quarantine"),
+        start(pay_silver, "payments_silver", "payments_silver"),
+        start(st_silver, "settlements_silver", "settlements_silver"),
+        start(Q.settlement_quarantine(settlement_stream(), job_run_id), "settlements_quarantine",
+              "settlements_quarantine"))
 
     payments = spark.read.schema(pay_silver.schema).parquet(layout.table("payments_silver"))
     settlements = spark.read.schema(st_silver.schema).parquet(layout.table("settlements_silver"))
