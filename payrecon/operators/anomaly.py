@@ -35,15 +35,31 @@ def baseline_runs(run_metrics: DataFrame, n: int = BASELINE_RUNS) -> DataFrame:
             .filter(F.col("_rank") <= n).drop("_rank"))
 
 
-def baseline_statistics(snapshot: DataFrame) -> DataFrame:
-    """Per pipeline: mean and sample deviation of dense metrics, maximum of rare ones."""
-    aggs = []
-    for m in DENSE_METRICS:
+def _moments(metrics: list[str]) -> list[Column]:
+    out = []
+    for m in metrics:
         v = F.col(m).cast("double")
-        aggs += [F.avg(v).alias(f"{m}_mean"), F.stddev_samp(v).alias(f"{m}_stddev")]
-    for m in RARE_METRICS:
-        aggs.append(F.max(F.col(m).cast("double")).alias(f"{m}_threshold"))
-    return snapshot.groupBy("pipeline_id").agg(*aggs)
+        out += [F.avg(v).alias(f"{m}_mean"), F.stddev_samp(v).alias(f"{m}_stddev")]
+    return out
+
+
+def _thresholds(metrics: list[str]) -> list[Column]:
+    return [F.max(F.col(m).cast("double")).alias(f"{m}_threshold") for m in metrics]
+
+
+def baseline_moments(snapshot: DataFrame, metrics: list[str] = DENSE_METRICS) -> DataFrame:
+    """Per pipeline: mean and sample standard deviation of each metric (NULL with fewer than two values)."""
+    return snapshot.groupBy("pipeline_id").agg(*_moments(metrics))
+
+
+def baseline_thresholds(snapshot: DataFrame, metrics: list[str] = RARE_METRICS) -> DataFrame:
+    """Per pipeline: the maximum of each metric over the baseline."""
+    return snapshot.groupBy("pipeline_id").agg(*_thresholds(metrics))
+
+
+def baseline_statistics(snapshot: DataFrame) -> DataFrame:
+    """Per pipeline: moments of the dense metrics and thresholds of the rare ones, in one aggregation."""
+    return snapshot.groupBy("pipeline_id").agg(*_moments(DENSE_METRICS), *_thresholds(RARE_METRICS))
 
 
 def zscore(value: Column, mean: Column, stddev: Column) -> Column:

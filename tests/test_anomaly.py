@@ -86,3 +86,14 @@ def test_single_rules_agree_with_combined_detection(spark):
     assert combined == z | t | (low - shadowed)
     assert ("r010", "txn_bronze_count", "zscore") in combined
     assert ("r010", "txn_bronze_count", "low_volume") in low
+
+
+def test_moments_and_thresholds_match_combined_statistics(spark):
+    runs = _runs(spark, [("A", {"txn_bronze_count": i, "orphan_record_count": i % 3}) for i in range(8)])
+    snap = anomaly.baseline_runs(runs)
+    combined = anomaly.baseline_statistics(snap).first()
+    moments = anomaly.baseline_moments(snap).first()
+    thresholds = anomaly.baseline_thresholds(snap).first()
+    assert moments.txn_bronze_count_mean == combined.txn_bronze_count_mean == 3.5
+    assert moments.txn_bronze_count_stddev == pytest.approx(combined.txn_bronze_count_stddev)
+    assert thresholds.orphan_record_count_threshold == combined.orphan_record_count_threshold == 2.0
