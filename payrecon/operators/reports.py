@@ -251,3 +251,24 @@ def bank_pair_exceptions(reconciled: DataFrame) -> DataFrame:
     return (reconciled.filter(c("upi_txn_id").isNotNull()).groupBy("payer_bank", "payee_bank").agg(
         F.count(F.lit(1)).alias("payments"), F.count_if(c("flag") == 1).alias("exceptions"))
         .withColumn("exception_rate", c("exceptions") / c("payments")))
+
+
+# Age buckets of open exceptions, in hours since initiation (or settlement when unpaid).
+AGE_BUCKETS = [(0, 24, "0-24h"), (24, 72, "1-3d"), (72, 168, "3-7d")]
+
+
+def exception_aging(reconciled: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Flagged records per outcome and age bucket, with their money.
+
+    Ages come from ``exception_worklist``; a record newer than ``as_of`` falls
+    in ``future`` and one older than a week in ``>7d``.
+    """
+    c = F.col
+    work = exception_worklist(reconciled, as_of)
+    bucket = F.when(c("age_hours").isNull(), F.lit(None).cast("string")).when(c("age_hours") < 0, "future")
+    for lo, hi, name in AGE_BUCKETS:
+        bucket = bucket.when((c("age_hours") >= lo) & (c("age_hours") < hi), name)
+    bucket = bucket.otherwise(">7d")
+    return (work.withColumn("age_bucket", bucket).groupBy("reconciliation", "age_bucket").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("amount").alias("amount"),
+        F.max("age_hours").alias("oldest_hours")))

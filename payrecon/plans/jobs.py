@@ -577,3 +577,10 @@ def bank_pair_exception_rates(spark: SparkSession, tables_dir: str, as_of: datet
     """Per payer and payee bank: reconciled payments, exceptions and the exception rate."""
     _start(spark, time_zone)
     return reports.bank_pair_exceptions(_reconciled(spark, tables_dir, as_of))
+
+
+def exception_aging_buckets(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                            time_zone: str = "UTC") -> DataFrame:
+    """Flagged reconciled records per outcome and age bucket, with their money and the oldest age."""
+    _start(spark, time_zone)
+    return reports.exception_aging(_reconciled(spark, tables_dir, as_of), as_of)

@@ -315,6 +315,17 @@ SELECT payer_bank, payee_bank, count(*) AS payments, count(*) FILTER (WHERE flag
        count(*) FILTER (WHERE flag = 1) / count(*) AS exception_rate
 FROM rec WHERE upi_txn_id IS NOT NULL GROUP BY ALL"""
 
+EXCEPTION_AGING_SQL = f"""WITH {RECONCILE_CTES},
+w AS (SELECT reconciliation, coalesce(upi_trans_amount, settlement_amount) AS amount,
+             (epoch_us({AS_OF}) - epoch_us(coalesce(initiated_timestamp, settled_timestamp))) / 3600000000.0
+               AS age_hours
+      FROM rec WHERE flag = 1)
+SELECT reconciliation,
+       CASE WHEN age_hours IS NULL THEN NULL WHEN age_hours < 0 THEN 'future' WHEN age_hours < 24 THEN '0-24h'
+            WHEN age_hours < 72 THEN '1-3d' WHEN age_hours < 168 THEN '3-7d' ELSE '>7d' END AS age_bucket,
+       count(*) AS records, CAST(sum(amount) AS DECIMAL(20,2)) AS amount, max(age_hours) AS oldest_hours
+FROM w GROUP BY ALL"""
+
 # ------------------------------------------------------------------ event log and progress
 
 EVENT_CTES = """

@@ -42,6 +42,7 @@ CASES = {
     "payee_exception_totals": O.PAYEE_EXCEPTIONS_SQL,
     "settlement_lag_summary": O.SETTLEMENT_LAG_SQL,
     "bank_pair_exception_rates": O.BANK_PAIR_EXCEPTIONS_SQL,
+    "exception_aging_buckets": O.EXCEPTION_AGING_SQL,
     "flow_row_counts": O.FLOW_ROW_COUNTS_SQL,
     "flow_time_bounds": O.FLOW_TIME_BOUNDS_SQL,
     "layer_durations": O.LAYER_DURATIONS_SQL,
