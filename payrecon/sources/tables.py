@@ -139,9 +139,12 @@ def create_once(df: DataFrame, path: str) -> bool:
     return True
 
 
-def refresh_table(df: DataFrame, path: str) -> None:
-    """Replace a derived table with its current result (never reads itself)."""
-    df.write.mode("overwrite").parquet(path)
+def refresh_table(df: DataFrame, path: str) -> str:
+    """Replace a derived table with its current result, as a new version beside the old ones.
+
+    Nothing is deleted; readers take the newest complete version with ``read_table``.
+    """
+    return replace_table(df, path)
 
 
 def append_table(df: DataFrame, path: str) -> None:

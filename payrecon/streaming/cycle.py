@@ -162,6 +162,7 @@ def run_incremental(spark: SparkSession, inputs: Inputs, layout: PipelineLayout,
     payments = spark.read.schema(pay_silver.schema).parquet(layout.table("payments_silver"))
     settlements = spark.read.schema(st_silver.schema).parquet(layout.table("settlements_silver"))
     tables.refresh_table(batch.reconciled(payments, settlements, as_of), layout.table("reconciled"))
+    # The reconciled table is versioned: read it with payrecon.sources.tables.read_table.
 
     if progress:
         tables.append_table(spark.createDataFrame(progress, PROGRESS_SCHEMA), layout.table("stream_progress"))

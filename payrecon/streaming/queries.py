@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from payrecon.operators import parse, quality
+from payrecon.sources import tables
 from payrecon.operators.dedup import PAYMENT_ARRIVAL
 from payrecon.schemas import SETTLEMENT_FIELDS
 from payrecon.sources.files import read_csv_stream
@@ -75,14 +76,18 @@ def settlement_bronze_stream(spark: SparkSession, landing: str, path: str, check
     """Stream settlement CSV files landing under ``landing`` into the settlement bronze table at ``path``.
 
     Each micro-batch is numbered, typed and rescued as a batch and written to
-    its own folder ``b<batch id>`` under ``path``, replacing that folder, so a
-    micro-batch replayed after a failure writes the same rows once.  Read the
-    table with ``read_appended``.
+    its own folder ``b<batch id>`` under ``path``.  A micro-batch replayed
+    after a failure finds its folder complete and writes nothing, or replaces
+    the partial output of its own failed attempt, so its rows land once.
+    Read the table with ``read_appended``.
     """
     rows = read_csv_stream(spark, landing, SETTLEMENT_FIELDS, max_files_per_trigger=max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        settlement_bronze_rows(batch, run_id).write.mode("overwrite").parquet(f"{path.rstrip('/')}/b{batch_id:010d}")
+        target = f"{path.rstrip('/')}/b{batch_id:010d}"
+        if tables.path_exists(spark, f"{target}/_SUCCESS"):
+            return
+        settlement_bronze_rows(batch, run_id).write.mode("overwrite").parquet(target)
 
     writer = (rows.writeStream.foreachBatch(write_batch).queryName(name)
               .option("checkpointLocation", checkpoint))

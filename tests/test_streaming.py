@@ -58,7 +58,7 @@ def test_incremental_runs_resume_and_drop_late_rows(spark):
     assert silver == {"A", "B", "D"}
     assert spark.read.parquet(layout.table("payments_bronze")).count() == 7
     rec = {(r.upi_txn_id or r.settlement_txn_id): r.reconciliation
-           for r in spark.read.parquet(layout.table("reconciled")).collect()}
+           for r in tables.read_table(spark, layout.table("reconciled")).collect()}
     assert rec["A"] == "SETTLED RECONCILED" and rec["D"] == "RECONCILED"
     assert rec["B"] == "DISCREPANCY UNSETTLED SUCCESS" and rec["Z"] == "ORPHAN RECORD"
 
@@ -68,11 +68,11 @@ def test_incremental_runs_resume_and_drop_late_rows(spark):
     assert sum(r.d for r in drops.collect()) == 1
 
     # Third run with no new input adds nothing and keeps the reconciled rows.
-    before = sorted(map(tuple, spark.read.parquet(layout.table("reconciled")).drop("ingested_time",
+    before = sorted(map(tuple, tables.read_table(spark, layout.table("reconciled")).drop("ingested_time",
                     "upi_bronze_ingestion_time", "silver_processed_timestamp").collect()), key=str)
     cycle.run_incremental(spark, inputs, layout, AS_OF, job_run_id="r3")
     assert spark.read.parquet(layout.table("payments_bronze")).count() == 7
-    after = sorted(map(tuple, spark.read.parquet(layout.table("reconciled")).drop("ingested_time",
+    after = sorted(map(tuple, tables.read_table(spark, layout.table("reconciled")).drop("ingested_time",
                    "upi_bronze_ingestion_time", "silver_processed_timestamp").collect()), key=str)
     assert before == after
 
@@ -96,7 +96,7 @@ def test_single_batch_run_equals_batch_job(spark):
     _land_csv(landing, "a_r1.csv", [f"T{i},R,10.00,SETTLED,2024-01-30,2024-01-30T12:00:00Z" for i in range(5)])
     layout = cycle.PipelineLayout(f"{root}/pipeline")
     paths = cycle.run_incremental(spark, cycle.Inputs(settlement_landing=landing, message_files=msgs), layout, AS_OF)
-    streamed = spark.read.parquet(paths["reconciled"]).select("upi_txn_id", "settlement_txn_id", "status",
+    streamed = tables.read_table(spark, paths["reconciled"]).select("upi_txn_id", "settlement_txn_id", "status",
                                                               "settlement_status", "reconciliation")
     p = batch.payment_tables(spark.read.option("recursiveFileLookup", "true").parquet(msgs), AS_OF)
     from payrecon.sources.files import read_csv_folder
