@@ -48,3 +48,28 @@ def test_json_is_parsed_once_per_row(spark, data_dir):
         .optimizedPlan().toString()
     assert plan.count("json_tuple") == 1
     assert "from_json" not in plan
+
+
+BATCH_JOBS = [
+    "decode_payment_envelope", "parse_payment_payload", "type_payment_fields", "validate_payments",
+    "quarantine_payments", "standardize_payments", "dedup_payments_batch", "reconcilable_payments",
+    "rescue_settlement_fields", "validate_settlements", "quarantine_settlements", "dedup_settlements_batch",
+    "match_settlements", "reconcile_elapsed", "reconcile_calendar", "reconciliation_outcome_totals",
+    "orphan_settlement_report", "settlement_file_audit", "daily_reconciliation_summary", "hourly_payment_volume",
+    "quarantine_reason_summary", "exception_worklist", "pair_mismatch_report", "status_update_losses",
+    "settlement_correction_losses", "duplicate_message_report", "partition_offset_audit", "variant_outcome_diff",
+    "payee_exception_totals", "settlement_lag_summary", "bank_pair_exception_rates", "exception_aging_buckets",
+    "flow_row_counts", "flow_time_bounds", "layer_durations", "latest_update_events", "update_outcomes",
+    "assign_messages_to_runs", "stream_row_counts", "late_drop_counts", "score_runs", "detect_run_anomalies",
+]
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_no_single_partition_exchange(spark, data_dir, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "SinglePartition" not in plan, plan
+    assert not any(node in plan for node in PYTHON_NODES), plan
