@@ -73,3 +73,17 @@ def test_no_single_partition_exchange(spark, data_dir, name):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "SinglePartition" not in plan, plan
     assert not any(node in plan for node in PYTHON_NODES), plan
+
+
+def test_dedup_combines_before_the_shuffle(spark, data_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(jobs.dedup_payments_batch(spark, f"{data_dir}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    partial = plan.find("partial_min_by")
+    exchange = plan.find("Exchange hashpartitioning(txn_id")
+    # The plan string lists operators top-down, so the map-side partial
+    # aggregate appears below (after) the exchange on txn_id.
+    assert partial > exchange > 0, plan
+    assert "Window" not in plan
