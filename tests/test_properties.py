@@ -67,3 +67,38 @@ def test_frozen_baseline_stays_frozen(spark, data_dir):
     first = sorted(map(tuple, jobs.freeze_baseline(spark, f"{data_dir}/sf0.001", baseline_root=root).collect()))
     again = sorted(map(tuple, jobs.freeze_baseline(spark, f"{data_dir}/odd", baseline_root=root).collect()))
     assert first == again
+
+
+TIMESTAMP = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?")
+
+
+def python_timestamp(text):
+    from datetime import datetime, timezone
+
+    if text is None or not TIMESTAMP.fullmatch(text):
+        return None
+    try:
+        value = datetime.fromisoformat(text.replace("Z", "+00:00"))
+    except ValueError:
+        return None
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=timezone.utc)
+    return value.astimezone(timezone.utc).replace(tzinfo=None)
+
+
+timestamp_text = st.one_of(
+    st.from_regex(r"\A2024-0[1-9]-[0-3][0-9][T ][0-2][0-9]:[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
+                  r"(Z|[+-]0[0-9]:[03]0)?\Z"),
+    st.from_regex(r"\A[0-9]{2}/[0-9]{2}/2024 [0-9]{2}:[0-9]{2}\Z"),
+    st.none(),
+)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(timestamp_text, min_size=1, max_size=40))
+def test_timestamp_parser_matches_python(spark, texts):
+    from payrecon.functions import timestamp_from_text
+
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r.t for r in df.select(timestamp_from_text("s").alias("t")).collect()]
+    assert got == [python_timestamp(t) for t in texts]
