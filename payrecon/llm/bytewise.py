@@ -34,6 +34,7 @@ def _folded_letters() -> np.ndarray:
 
 
 LETTERS = _folded_letters()
+BYTES = mix(np.arange(256, dtype=np.uint64) + np.uint64(_MULTIPLIER))
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -51,9 +52,9 @@ def powers(base: int, count: int) -> np.ndarray:
 class Stretches:
     """Hashes of stretches of one byte buffer."""
 
-    def __init__(self, buffer: np.ndarray):
+    def __init__(self, buffer: np.ndarray, letters: np.ndarray = LETTERS):
         self.sums = np.zeros(len(buffer) + 1, np.uint64)
-        np.cumsum(LETTERS[buffer] * powers(_MULTIPLIER, len(buffer)), out=self.sums[1:])
+        np.cumsum(letters[buffer] * powers(_MULTIPLIER, len(buffer)), out=self.sums[1:])
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of the bytes of each [start, end)."""

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrecon.llm import line_dedup, line_quality, mixing, packing, simhash, topk, toxicity
+from payrecon.llm import gram_join, lattice_lm, line_dedup, line_quality, mixing, packing, simhash, suffix_dedup, topk, toxicity
 from payrecon.llm.neighbours import with_next
 from payrecon.llm.scratch import materialize
 
@@ -101,3 +101,20 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a mix takes that brings its sources to their target weights."""
     copies = mixing.choose_copies(table(spark, sf_dir, "documents"))
     return copies.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log10 probability, learned from nine tenths of the documents."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    scores = lattice_lm.score_documents(table(spark, sf_dir, "documents"), tokenizer, lambda doc_id: fold(doc_id, 10) != 0)
+    return scores.withColumn("held_out", fold(F.col("doc_id"), 10) == 0)
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's number of five-word shingles and the smallest id among its near duplicates."""
+    return gram_join.near_duplicates(table(spark, sf_dir, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the bytes in passages that an earlier document holds, and a digest of the others."""
+    return suffix_dedup.remove_repeated_passages(table(spark, sf_dir, "documents"), digest_only=True)
