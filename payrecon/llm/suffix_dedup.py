@@ -246,9 +246,12 @@ def _judged(length: int):
         anchors = Contexts(contexts, length).anchors  # one each, as every context is a single run
         by_anchor = np.argsort(anchors, kind="stable")
         anchors = anchors[by_anchor]
-        earlier = np.zeros((len(distinct), length - GRAM + 1), np.int64) + NO_ID
+        # A context that no other shares its anchor with has no strings in common with others.
+        earlier = np.repeat(least[:, None], length - GRAM + 1, axis=1)
+        _, at_anchor, uses = np.unique(anchors, return_inverse=True, return_counts=True)
+        by_anchor, anchors = by_anchor[uses[at_anchor] > 1], anchors[uses[at_anchor] > 1]
         first, size = 0, 0
-        new = np.append(np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])), len(anchors))
+        new = np.append(np.flatnonzero(np.diff(anchors, prepend=~anchors[:1])), len(anchors))
         for a, b in zip(new[:-1].tolist(), new[1:].tolist()):
             size += int(sizes[one][by_anchor[a:b]].sum())
             if size >= SORT_BYTES or b == len(anchors):
