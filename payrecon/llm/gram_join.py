@@ -16,7 +16,8 @@ from payrecon.llm.components import connected_components
 from payrecon.llm.scratch import materialize
 
 GRAM_WORDS = 5
-HEAD_GRAMS = 32
+HEAD_GRAMS = 64
+PATH_GRAMS = 32
 BLOCK_SETS = 1000
 _FACTOR = 0xD1342543DE82EF95
 
@@ -56,7 +57,7 @@ def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     for f in (mix, lambda x: mix(x + np.uint64(1)))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id")[first:last], pa.array([len(x) for x in sets], pa.int64()), *map(pa.array, sums),
-                 pa.array([x[:HEAD_GRAMS].view(np.int64) for x in sets], pa.list_(pa.int64()))],
+                 pa.array([(x[:HEAD_GRAMS] >> np.uint64(1)).view(np.int64) for x in sets], pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "set_a", "set_b", "head"])
 
 
@@ -99,35 +100,35 @@ class GramTrie:
     def link(self, groups: np.ndarray, threshold: int = 80) -> np.ndarray:
         """Join the groups of all sets whose Jaccard similarity reaches ``threshold`` percent.
 
-        Every set runs through the tree with the overlap so far, shared by
-        all sets below a node.  A subtree is left when its sets already are in
-        the same group, or when the grams that remain cannot suffice.
+        One walk through the tree carries the overlaps of every set with the
+        path so far, which all sets below a node share.  A subtree is left
+        when no set can reach the threshold with the grams that remain.
         """
-        groups = groups[self.order].copy()
-        for at, own in enumerate(self.sets):
-            stack = [(0, 0)]
-            while stack:
-                node, overlap = stack.pop()
-                first, last, depth = self.nodes[node]
-                if (groups[first:last] == groups[at]).all():
-                    continue
-                run = self.runs[node]
-                if len(run) and len(own):
-                    place = np.minimum(np.searchsorted(own, run), len(own) - 1)
-                    overlap += int((own[place] == run).sum())
-                    used = int(np.searchsorted(own, run[-1], side="right"))
-                else:
-                    used = 0
-                depth += len(run)
-                sizes = self.sizes[first:last]
-                most = overlap + np.minimum(sizes - depth, len(own) - used)
-                if not ((100 + threshold) * most >= threshold * (sizes + len(own))).any():
-                    continue
-                if self.children[node]:
+        groups, count = groups[self.order].copy(), len(self.sets)
+        _, grams = np.unique(np.concatenate(self.sets), return_inverse=True)
+        holders = np.repeat(np.arange(count), self.sizes)[np.argsort(grams, kind="stable")]
+        ends = np.cumsum(np.bincount(grams))
+        begins, firsts = ends - np.bincount(grams), np.cumsum(self.sizes) - self.sizes
+        stack = [(0, np.zeros(count, np.int64))]
+        while stack and (groups != groups[0]).any():
+            node, overlap = stack.pop()
+            first, last, depth = self.nodes[node]
+            run = grams[firsts[first] + depth:firsts[first] + depth + len(self.runs[node])]
+            if len(run):
+                held = ends[run] - begins[run]
+                at = np.repeat(begins[run] - np.cumsum(held) + held, held) + np.arange(held.sum())
+                overlap = overlap + np.bincount(holders[at], minlength=count)
+            most = self.sizes[first:last].max()
+            reach = np.minimum(overlap + most - depth - len(run), self.sizes)
+            near = (100 + threshold) * reach >= threshold * (self.sizes + self.sizes[first:last].min())
+            near &= (100 + threshold) * (overlap + most - depth - len(run)) >= threshold * (self.sizes + most)
+            if self.children[node]:
+                if near.any():
                     stack += [(child, overlap) for child in self.children[node]]
-                elif (100 + threshold) * overlap >= threshold * (len(own) + int(sizes[0])):
-                    for other in set(groups[first:last].tolist()) - {groups[at]}:
-                        groups[groups == max(other, groups[at])] = min(other, groups[at])
+                continue
+            near = (100 + threshold) * overlap >= threshold * (self.sizes + self.sizes[first])
+            joined = np.unique(np.append(groups[near], groups[first:last]))
+            groups[np.isin(groups, joined)] = joined[0]
         result = np.empty_like(groups)
         result[self.order] = groups
         return result
@@ -150,16 +151,20 @@ def _candidates(sets: DataFrame) -> DataFrame:
     ones: always up to 32 grams, and beyond with a probability above
     1 - 1e-9, as the order of grams is that of their hashes.  Each such pair
     is a path in a prefix tree; the sets on it are tied to the smallest of
-    them if their first grams overlap by a third.
+    them if half of their first grams, as far as both lists reach, agree.
     """
-    pairs = F.expr("transform(slice(head, 2, size(head)), (x, i) -> xxhash64(head[i], x))")
+    start = F.slice("head", 1, PATH_GRAMS)
+    pairs = F.transform(F.slice("head", 2, PATH_GRAMS - 1), lambda x, i: F.xxhash64(F.get(start, i), x))
     paths = sets.where("n_shingles > 1").select(F.explode(pairs).alias("path"), "doc_id")
     shared = paths.groupBy("path").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
     ties = paths.join(shared, "path").where("doc_id > least").select("doc_id", "least").distinct()
     heads = sets.select("doc_id", "head")
+    reach = lambda name: F.when(F.size(name) < HEAD_GRAMS, F.lit((1 << 63) - 1)).otherwise(F.array_max(name))
+    limit = F.least(reach("head"), reach("other"))
+    both = F.size(F.filter(F.array_union("head", "other"), lambda x: x <= F.col("limit")))
     near = (ties.join(heads, "doc_id")
             .join(heads.select(F.col("doc_id").alias("least"), F.col("head").alias("other")), "least")
-            .where(F.size(F.array_intersect("head", "other")) * 3 >= F.least(F.size("head"), F.size("other"))))
+            .withColumn("limit", limit).where(F.size(F.array_intersect("head", "other")) * 2 >= both))
     return connected_components(near.select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
 
 
