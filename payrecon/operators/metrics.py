@@ -28,9 +28,13 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator.cast("double"), denominator.cast("double")), F.lit(0.0))
 
 
-def progress_events(events: DataFrame) -> DataFrame:
-    """``flow_progress`` events with ``update_id``, ``flow`` and reported ``rows`` (NULL when absent)."""
-    return (events.filter((F.col("event_type") == "flow_progress") & F.col("origin.flow_name").isNotNull())
+def progress_events(events: DataFrame, named_only: bool = True) -> DataFrame:
+    """``flow_progress`` events with ``update_id``, ``flow`` and reported ``rows`` (NULL when absent).
+
+    Events without a flow name count for no flow and are left out with ``named_only``.
+    """
+    named = F.col("origin.flow_name").isNotNull() if named_only else F.lit(True)
+    return (events.filter((F.col("event_type") == "flow_progress") & named)
             .select("id", F.col("origin.pipeline_id").alias("pipeline_id"),
                     F.col("origin.update_id").alias("update_id"), "timestamp",
                     flow_of("origin.flow_name").alias("flow"),
@@ -134,7 +138,7 @@ def latest_update_events(events: DataFrame) -> DataFrame:
     turned into a broadcast by adaptive execution from its measured size.
     """
     newest = latest_updates(events).select("update_id")
-    return (progress_events(events).join(newest, "update_id", "left_semi")
+    return (progress_events(events, named_only=False).join(newest, "update_id", "left_semi")
             .select("id", "pipeline_id", "update_id", "timestamp", "flow", "rows"))
 
 

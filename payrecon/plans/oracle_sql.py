@@ -390,7 +390,7 @@ LATEST_UPDATE_EVENTS_SQL = f"""WITH {EVENT_CTES},
 newest AS (SELECT pipeline_id, arg_max(update_id, (ts, update_id)) AS update_id
            FROM ev WHERE event_type = 'create_update' GROUP BY pipeline_id)
 SELECT id, p.pipeline_id, p.update_id, ts AS "timestamp", flow, rows
-FROM prog p WHERE update_id IN (SELECT update_id FROM newest)"""
+FROM ev p WHERE event_type = 'flow_progress' AND update_id IN (SELECT update_id FROM newest)"""
 UPDATE_OUTCOMES_SQL = f"""WITH {EVENT_CTES}
 SELECT update_id, max(pipeline_id) AS pipeline_id,
        min(ts) FILTER (WHERE event_type = 'create_update') AS started,

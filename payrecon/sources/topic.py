@@ -23,7 +23,6 @@ def kafka_options(servers: str, topic: str, username: str | None = None,
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
-        "failOnDataLoss": "false",
     }
     if username is not None:
         opts.update({

@@ -59,6 +59,10 @@ RUNS_SCHEMA = T.StructType([
 ])
 
 
+#: More micro-batches than one triggered run can have.
+KEPT_PROGRESS = 10_000_000
+
+
 @dataclass
 class PipelineLayout:
     """Where one pipeline keeps its tables and checkpoints, under a shared root folder."""
@@ -120,6 +124,8 @@ def run_incremental(spark: SparkSession, inputs: Inputs, layout: PipelineLayout,
     """
     job_run_id = job_run_id or f"run-{uuid.uuid4().hex[:12]}"
     progress: list[tuple] = []
+    # A query forgets all but its last 100 progress records unless told to keep more.
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(KEPT_PROGRESS))
 
     def start(df: DataFrame, table: str, name: str) -> StreamingQuery:
         return Q.append_stream(df, layout.table(table), layout.checkpoint(table), name)

@@ -17,6 +17,7 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 STATE_SCHEMA = "expires_ms long"
@@ -42,7 +43,9 @@ def first_within_watermark(df: DataFrame, key: str, event_time: str, delay: str,
         return watermarked.dropDuplicatesWithinWatermark([key])
     delay_ms = _delay_ms(delay)
     order = list(order)
-    schema = df.schema
+    schema, columns = df.schema, df.columns
+    # pandas sees timestamps as local times of the session, so the expiry is reckoned from a number.
+    timed = watermarked.withColumn("_event_ms", F.unix_millis(event_time))
 
     def keep_first(_key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
@@ -60,12 +63,11 @@ def first_within_watermark(df: DataFrame, key: str, event_time: str, delay: str,
                 best = both.sort_values(order, kind="stable").head(1)
         if best is None or state.exists:
             return
-        event = pd.Timestamp(best[event_time].iloc[0])
-        expires = int(event.value // 1_000_000) + delay_ms
+        expires = int(best["_event_ms"].iloc[0]) + delay_ms
         state.update((expires,))
         state.setTimeoutTimestamp(expires)
-        yield best
+        yield best[columns]
 
-    return watermarked.groupBy(key).applyInPandasWithState(
+    return timed.groupBy(key).applyInPandasWithState(
         keep_first, outputStructType=schema, stateStructType=STATE_SCHEMA,
         outputMode="append", timeoutConf=GroupStateTimeout.EventTimeTimeout)

@@ -13,6 +13,7 @@ scale before the first checkpoint is written.
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -76,7 +77,9 @@ def settlement_bronze_stream(spark: SparkSession, landing: str, path: str, check
     """Stream settlement CSV files landing under ``landing`` into the settlement bronze table at ``path``.
 
     Each micro-batch is numbered, typed and rescued as a batch and written to
-    its own folder ``b<batch id>`` under ``path``.  A micro-batch replayed
+    its own folder ``<query id>/b<batch id>`` under ``path``; the query id is
+    that of the checkpoint, so a new checkpoint, whose batches count from 0
+    again, never meets the folders of an old one.  A micro-batch replayed
     after a failure finds its folder complete and writes nothing, or replaces
     the partial output of its own failed attempt, so its rows land once.
     Read the table with ``read_appended``.
@@ -84,7 +87,8 @@ def settlement_bronze_stream(spark: SparkSession, landing: str, path: str, check
     rows = read_csv_stream(spark, landing, SETTLEMENT_FIELDS, max_files_per_trigger=max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        target = f"{path.rstrip('/')}/b{batch_id:010d}"
+        query_id = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        target = f"{path.rstrip('/')}/{query_id}/b{batch_id:010d}"
         if tables.path_exists(spark, f"{target}/_SUCCESS"):
             return
         settlement_bronze_rows(batch, run_id).write.mode("overwrite").parquet(target)

@@ -3,6 +3,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from payrecon.functions import text as patterns
 from payrecon.functions import date_from_text, decimal_from_text, timestamp_from_text, utf8_text
 from payrecon.operators import parse
 from tests.rows import AS_OF, messages, payload
@@ -86,3 +87,10 @@ def test_time_parts_are_utc_text(spark):
     rows = parse.add_time_parts(typed).orderBy("offset").collect()
     assert (rows[0].txn_date, rows[0].txn_hour) == ("2024-02-29", "21")
     assert (rows[1].txn_date, rows[1].txn_hour) == (None, None)
+
+
+def test_a_final_line_break_makes_text_invalid(spark):
+    row = spark.range(1).select(decimal_from_text(F.lit("12.50\n")).alias("number")).first()
+    assert spark.range(1).where(F.lit("2024-01-30\n").rlike(patterns.DATE_PATTERN)).count() == 0
+    assert spark.range(1).where(F.lit("2024-01-30T10:00:00Z\n").rlike(patterns.TIMESTAMP_PATTERN)).count() == 0
+    assert row.number is None

@@ -6,7 +6,8 @@ from datetime import datetime, timedelta, timezone
 
 from payrecon.plans import batch
 from payrecon.sources import tables
-from payrecon.streaming import cycle
+from payrecon.streaming import cycle, queries
+from payrecon.streaming.dedup import first_within_watermark
 from tests.rows import messages, payload
 
 UTC = timezone.utc
@@ -107,3 +108,26 @@ def test_single_batch_run_equals_batch_job(spark):
     s = batch.settlement_tables(rows)
     expected = batch.reconciled(p.silver, s.silver, AS_OF).select(*streamed.columns)
     assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_new_checkpoint_on_an_old_settlement_table_loses_no_file(spark):
+    root = tables.new_workspace(spark, "test-checkpoint")
+    table = f"{root}/bronze"
+    for run in ("first", "second"):
+        _land_csv(f"{root}/{run}", "s.csv", [f"{run},R,1.00,SETTLED,2024-01-30,2024-01-30T11:00:00Z"])
+        queries.settlement_bronze_stream(spark, f"{root}/{run}", table, f"{root}/checkpoint-{run}").awaitTermination()
+    rows = queries.read_appended(spark, table, queries.SETTLEMENT_BRONZE_SCHEMA).collect()
+    assert sorted(r.txn_id for r in rows) == ["first", "second"]
+
+
+def test_stream_dedup_does_not_depend_on_the_session_time_zone(spark):
+    for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        root = tables.new_workspace(spark, "test-zone")
+        rows = spark.sql("SELECT id % 2 AS id, timestamp_seconds(1706608800 + id) AS at FROM range(6)")
+        rows.write.parquet(f"{root}/in")
+        stream = spark.readStream.schema(rows.schema).parquet(f"{root}/in")
+        kept = first_within_watermark(stream, "id", "at", "20 minutes", ["at"])
+        queries.append_stream(kept, f"{root}/out", f"{root}/checkpoint", "zone").awaitTermination()
+        found = spark.read.schema(rows.schema).parquet(f"{root}/out").selectExpr("id", "unix_seconds(at) AS at").collect()
+        assert sorted(map(tuple, found)) == [(0, 1706608800), (1, 1706608801)]
