@@ -7,6 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrecon.llm.hot_keys import join_counted
 from payrecon.llm.scratch import materialize
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -80,8 +81,10 @@ def repeated_lines(docs: DataFrame, min_length: int = 20, min_documents: int = 3
         again = materialize(own.join(keepers, ["line", "doc_id"], "left_anti"), "repeated-lines")
         repeats = again if repeats is None else repeats.unionByName(again)
         runs.add(counts.drop("doc_id"))
-    common = runs.totals().where(F.col("documents") >= min_documents)
-    return repeats.join(common, "line").groupBy("doc_id").agg(F.collect_list("line").alias("dropped"))
+    common = materialize(runs.totals().where(F.col("documents") >= min_documents)
+                         .select("line", F.col("documents").alias("held")), "common-lines")
+    return (join_counted(repeats, common, "line", lines.count())
+            .groupBy("doc_id").agg(F.collect_list("line").alias("dropped")))
 
 
 def drop_repeated_lines(docs: DataFrame, min_length: int = 20, min_documents: int = 3) -> DataFrame:
