@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from payrecon.llm.bytewise import text_slices
 from payrecon.llm.scratch import materialize
 
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 2_000
 FAN_IN = 64
 
 
