@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payrecon.llm.hot_keys import join_counted
 from payrecon.llm.scratch import materialize
 
 
@@ -13,16 +14,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Links are rewired again and again to the smallest neighbour, first of the
     larger and then of the smaller ends, until each node hangs on its
-    component's smallest.  Tables between the rounds are written, and nodes
-    with many links are summed before they are shuffled.
+    component's smallest.  Tables between the rounds are written.  Nodes with
+    many links are summed before they are shuffled, and their links stay in
+    place when they are rewired.
     """
     links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                         .where("a > b").distinct(), "links")
-    before = None
+    before, count = None, links.count()
     while True:
-        both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        upward = links.select(F.col("b").alias("a"), F.col("a").alias("b"))
+        least = (links.union(upward).groupBy("a")
+                 .agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count("*").alias("held")))
+        larger = (join_counted(upward, least, "a", 2 * count)
+                  .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
         smallest = larger.groupBy("a").agg(F.min("b").alias("least"))
         joined = larger.join(smallest, "a")
         links = materialize(joined.select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -30,6 +34,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()
         if state == before:
             break
-        before = state
+        before, count = state, state[0]
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select("b", "b").distinct())
