@@ -251,18 +251,17 @@ def outcome_counts(reconciled: DataFrame, run_id: str) -> DataFrame:
 
 
 def assign_to_runs(rows: DataFrame, bounds: DataFrame, time_col: str = "timestamp",
-                   bucket_seconds: int = 3600, broadcast_rows: int = 2_000_000) -> DataFrame:
+                   bucket_seconds: int = 3600) -> DataFrame:
     """Count rows whose time lies strictly inside each run's (run_start, run_end) window.
 
     A range join done as an equi-join: each window is listed once for every
     ``bucket_seconds`` bucket it touches, each row gets the bucket of its time,
     and the two meet on the bucket number before the strict bounds are tested.
     Work is proportional to rows times overlapping windows, not rows times all
-    windows.  The window list grows with the number of runs, not with the rows;
-    it is broadcast (so the large side is never shuffled) only after counting
-    shows it below ``broadcast_rows``, and otherwise joined by a shuffle on the
-    bucket.  ``bounds`` has ``update_id``, ``run_start`` and ``run_end``; every
-    update is returned, with 0 when no row falls inside.
+    windows.  Rows are counted per exact time before they meet the windows, so
+    a busy hour sends one row per distinct time to its bucket.  ``bounds`` has
+    ``update_id``, ``run_start`` and ``run_end``; every update is returned, with
+    0 when no row falls inside.
     """
     c = F.col
     width = F.lit(bucket_seconds)
@@ -270,13 +269,12 @@ def assign_to_runs(rows: DataFrame, bounds: DataFrame, time_col: str = "timestam
         "update_id", "run_start", "run_end",
         F.explode(F.sequence(F.floor(F.unix_seconds(c("run_start")) / width),
                              F.floor(F.unix_seconds(c("run_end")) / width))).alias("bucket"))
-    if windows.count() <= broadcast_rows:
-        windows = F.broadcast(windows)
     times = (rows.select(c(time_col).alias("t")).filter(c("t").isNotNull())
+             .groupBy("t").agg(F.count(F.lit(1)).alias("n"))
              .withColumn("bucket", F.floor(F.unix_seconds(c("t")) / width)))
     hits = (times.join(windows, "bucket")
             .filter((c("t") > c("run_start")) & (c("t") < c("run_end")))
-            .groupBy("update_id").agg(F.count(F.lit(1)).alias("messages")))
+            .groupBy("update_id").agg(F.sum("n").alias("messages")))
     return (bounds.join(hits, "update_id", "left")
             .select("update_id", "run_start", "run_end",
                     F.coalesce(c("messages"), F.lit(0)).cast("bigint").alias("messages")))

@@ -131,21 +131,18 @@ def settlement_correction_losses(valid: DataFrame) -> DataFrame:
 def duplicate_messages(parsed: DataFrame) -> DataFrame:
     """Ids delivered in more than one message: counts, distinct deliveries, statuses and span.
 
-    Statuses are reduced to distinct (id, status) pairs before they are
-    gathered, so a hot id contributes one row per distinct status.
+    Copies of one delivery are reduced to a row first; a hot id then gathers
+    only its distinct sets of statuses.
     """
     c = F.col
-    rows = parsed.filter(c("txn_id").isNotNull())
-    per_status = rows.groupBy("txn_id", "status").agg(
-        F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first_seen"),
-        F.max("timestamp").alias("last_seen"))
-    per_id = per_status.groupBy("txn_id").agg(
-        F.sum("n").alias("messages"),
-        F.sort_array(F.collect_list("status")).alias("statuses"),
+    deliveries = parsed.filter(c("txn_id").isNotNull()).groupBy("txn_id", "topic", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set("status").alias("statuses"),
+        F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    per_id = deliveries.groupBy("txn_id").agg(
+        F.sum("n").alias("messages"), F.count(F.lit(1)).alias("distinct_messages"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("statuses")))).alias("statuses"),
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
-    deliveries = (rows.select("txn_id", "topic", "partition", "offset").distinct()
-                  .groupBy("txn_id").agg(F.count(F.lit(1)).alias("distinct_messages")))
-    return (per_id.filter(c("messages") >= 2).join(deliveries, "txn_id")
+    return (per_id.filter(c("messages") >= 2)
             .select("txn_id", "messages", "distinct_messages",
                     (c("messages") - c("distinct_messages")).alias("exact_repeats"),
                     "statuses", "first_seen", "last_seen"))

@@ -31,7 +31,7 @@ def messages(spark, values, start=datetime(2024, 1, 30, 9, 0, tzinfo=UTC)):
         key = None
         if isinstance(v, str):
             try:
-                key = json.loads(v).get("txn_id", "").encode("utf-8")
+                key = (json.loads(v).get("txn_id") or "").encode("utf-8")
             except (ValueError, AttributeError):
                 key = None
         rows.append((key, raw, "payments", 0, i, start.replace(second=i % 60, minute=i // 60), 0))
