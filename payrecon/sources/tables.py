@@ -91,6 +91,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+
+
 def _versions(spark: SparkSession, path: str) -> list[int]:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):

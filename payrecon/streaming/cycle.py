@@ -14,16 +14,18 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from payrecon.operators import parse, quality
 from payrecon.plans import batch
 from payrecon.sources import tables
 from payrecon.sources.topic import read_message_stream, read_topic
 from payrecon.streaming import queries as Q
+from payrecon.streaming.dedup import batch_log
 
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("job_run_id", T.StringType()),
@@ -97,8 +99,20 @@ def _offset_text(value) -> str | None:
     return value if isinstance(value, str) else json.dumps(value)
 
 
-def progress_rows(job_run_id: str, query: StreamingQuery) -> list[tuple]:
-    """The query's micro-batch progress records as rows of ``PROGRESS_SCHEMA``."""
+def _instant_text(micros: int | None) -> str | None:
+    """Microseconds since 1970 as Spark writes a watermark."""
+    if micros is None:
+        return None
+    at = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros)
+    return at.isoformat(timespec="milliseconds").replace("+00:00", "Z")
+
+
+def progress_rows(job_run_id: str, query: StreamingQuery, drops: dict[str, Row] | None = None) -> list[tuple]:
+    """The query's micro-batch progress records as rows of ``PROGRESS_SCHEMA``.
+
+    ``drops`` holds the log rows, by micro-batch folder, of a query that drops
+    late rows itself.
+    """
     out = []
     for p in query.recentProgress:
         sources = [(s.get("description"), _offset_text(s.get("startOffset")), _offset_text(s.get("endOffset")),
@@ -106,17 +120,20 @@ def progress_rows(job_run_id: str, query: StreamingQuery) -> list[tuple]:
         sink = p.get("sink") or {}
         state = [(o.get("operatorName"), o.get("numRowsTotal"), o.get("numRowsUpdated"),
                   o.get("numRowsDroppedByWatermark")) for o in p.get("stateOperators", [])]
+        watermark = (p.get("eventTime") or {}).get("watermark")
+        dropped = (drops or {}).get(Q.batch_folder(p["id"], p["batchId"]))
+        if dropped is not None:
+            state.append(("first_arrival", None, None, dropped.late_rows))
+            watermark = _instant_text(dropped.watermark_us)
         ts = datetime.fromisoformat(p["timestamp"].replace("Z", "+00:00"))
         out.append((job_run_id, p.get("id"), p.get("runId"), p.get("name"), p.get("batchId"), ts,
                     (p.get("durationMs") or {}).get("triggerExecution"), p.get("numInputRows"), sources,
-                    (sink.get("description"), sink.get("numOutputRows")), state,
-                    (p.get("eventTime") or {}).get("watermark")))
+                    (sink.get("description"), sink.get("numOutputRows")), state, watermark))
     return out
 
 
 def run_incremental(spark: SparkSession, inputs: Inputs, layout: PipelineLayout,
-                    as_of: datetime | None = None, job_run_id: str | None = None,
-                    exact_first: bool = True) -> dict[str, str]:
+                    as_of: datetime | None = None, job_run_id: str | None = None) -> dict[str, str]:
     """Run bronze, silver and gold once over the input that is new since the last run.
 
     Returns the table paths.  A run with no new input appends nothing and
@@ -136,7 +153,12 @@ def run_incremental(spark: SparkSession, inputs: Inputs, layout: PipelineLayout,
         for q in queries:
             q.awaitTermination()
         for q in queries:
-            progress.extend(progress_rows(job_run_id, q))
+            drops = {r.folder: r for r in batch_log(spark, layout.table(q.name)).collect()}
+            progress.extend(progress_rows(job_run_id, q, drops))
+
+    # A query without input writes nothing, yet the next stage reads its table.
+    for table in ("payments_bronze", "settlements_bronze", "payments_inflated", "payments_silver", "settlements_silver"):
+        tables.make_folder(spark, layout.table(table))
 
     started = datetime.now(timezone.utc)
     pay_bronze = Q.payment_bronze(inputs.messages(spark), job_run_id)
@@ -156,17 +178,20 @@ def run_incremental(spark: SparkSession, inputs: Inputs, layout: PipelineLayout,
     def settlement_stream() -> DataFrame:
         return Q.read_appended_stream(spark, layout.table("settlements_bronze"), Q.SETTLEMENT_BRONZE_SCHEMA)
 
-    pay_silver = Q.payment_silver(inflated_stream(), exact_first=exact_first)
-    st_silver = Q.settlement_silver(settlement_stream(), exact_first=exact_first)
+    standardized = quality.standardize_payments(quality.valid_payments(inflated_stream()))
+    valid_settlements = quality.valid_settlements(settlement_stream())
     await_all(
         start(Q.payment_quarantine(inflated_stream(), job_run_id), "payments_quarantine", "payments_quarantine"),
-        start(pay_silver, "payments_silver", "payments_silver"),
-        start(st_silver, "settlements_silver", "settlements_silver"),
+        Q.payment_silver_stream(standardized, layout.table("payments_silver"),
+                                layout.checkpoint("payments_silver")),
+        Q.settlement_silver_stream(valid_settlements, layout.table("settlements_silver"),
+                                   layout.checkpoint("settlements_silver")),
         start(Q.settlement_quarantine(settlement_stream(), job_run_id), "settlements_quarantine",
               "settlements_quarantine"))
 
-    payments = spark.read.schema(pay_silver.schema).parquet(layout.table("payments_silver"))
-    settlements = spark.read.schema(st_silver.schema).parquet(layout.table("settlements_silver"))
+    payments = Q.read_appended(spark, layout.table("payments_silver"),
+                               parse.stamp_lineage(standardized, "silver_processed_timestamp").schema)
+    settlements = Q.read_appended(spark, layout.table("settlements_silver"), valid_settlements.schema)
     tables.refresh_table(batch.reconciled(payments, settlements, as_of), layout.table("reconciled"))
     # The reconciled table is versioned: read it with payrecon.sources.tables.read_table.
 

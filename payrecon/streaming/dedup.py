@@ -2,72 +2,69 @@
 
 Spark's ``dropDuplicatesWithinWatermark`` keeps whichever row of a key it sees
 first inside a micro-batch, which after a shuffle is arbitrary.  Here each
-key's rows of a micro-batch go through ``applyInPandasWithState``: the row
-first in the arrival order is emitted unless the key was already emitted, and
-the key is remembered until the watermark passes its event time plus the
-delay, exactly as the built-in operator remembers it.  Rows behind the
-watermark are dropped before they reach the function.  A key's rows arrive as
-Arrow batches, so even a key holding a large share of a batch is scanned in
-bounded memory.
+micro-batch is reduced as a batch: rows behind the watermark are left out, each
+key keeps its first arrival, and keys that an earlier micro-batch already kept
+are anti-joined away.  The table written is its own memory of those keys, so
+there is no separate state to size or to restore.
+
+The watermark of a micro-batch is the latest event time of all earlier ones
+less the delay.  A key is remembered until the watermark reaches its event time
+plus the delay.  A log beside the table holds one row per micro-batch: its
+folder, latest event time, watermark and number of rows behind the watermark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-STATE_SCHEMA = "expires_ms long"
+from payrecon.operators.dedup import first_arrival
+from payrecon.sources import tables
 
+LOG_SCHEMA = "folder string, latest_us long, watermark_us long, late_rows long"
 
-def _delay_ms(delay: str) -> int:
-    amount, unit = delay.split()
-    unit = unit.rstrip("s").lower()
-    scale = {"second": 1_000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}[unit]
-    return int(float(amount) * scale)
 
+def batch_log(spark: SparkSession, path: str) -> DataFrame:
+    """One row per micro-batch that ``append_first_arrivals`` wrote to the table at ``path``."""
+    log = f"{path.rstrip('/')}_batches"
+    if not tables.path_exists(spark, log):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(log)
 
-def first_within_watermark(df: DataFrame, key: str, event_time: str, delay: str,
-                           order: Sequence[str], exact_first: bool = True) -> DataFrame:
-    """Keep the first arrival per ``key``; a key seen again before its state expires is dropped.
 
-    ``order`` is the arrival order among one micro-batch's rows of a key.  With
-    ``exact_first=False`` the built-in ``dropDuplicatesWithinWatermark`` is
-    used instead, which is faster but keeps an arbitrary row of a batch.
-    """
-    watermarked = df.withWatermark(event_time, delay)
-    if not exact_first:
-        return watermarked.dropDuplicatesWithinWatermark([key])
-    delay_ms = _delay_ms(delay)
-    order = list(order)
-    schema, columns = df.schema, df.columns
-    # pandas sees timestamps as local times of the session, so the expiry is reckoned from a number.
-    timed = watermarked.withColumn("_event_ms", F.unix_millis(event_time))
+def append_first_arrivals(rows: DataFrame, path: str, folder: str, key: str, event_time: str, delay_seconds: int,
+                          order: Sequence[str], written_at: str | None = None) -> None:
+    """Add a micro-batch's first arrivals per ``key`` to the table at ``path``, in a ``folder`` of its own.
 
-    def keep_first(_key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            candidate = pdf.sort_values(order, kind="stable").head(1)
-            if best is None:
-                best = candidate
-            else:
-                both = pd.concat([best, candidate], ignore_index=True)
-                best = both.sort_values(order, kind="stable").head(1)
-        if best is None or state.exists:
-            return
-        expires = int(best["_event_ms"].iloc[0]) + delay_ms
-        state.update((expires,))
-        state.setTimeoutTimestamp(expires)
-        yield best[columns]
+    ``order`` is the arrival order among the rows of a key; ``written_at``
+    names a column to stamp with the processing time.  Rows without an event
+    time are never late.  A micro-batch that is already in the log is left
+    alone, and the partial output of a failed attempt is replaced, so a
+    replayed micro-batch lands once.
+    """
+    spark, path, delay = rows.sparkSession, path.rstrip("/"), delay_seconds * 1_000_000
+    done = batch_log(spark, path).collect()
+    if any(r.folder == folder for r in done):
+        return
+    timed = [r for r in done if r.latest_us is not None]
+    watermark = max((r.latest_us for r in timed), default=None)
+    late, remembered = F.lit(False), []
+    if watermark is not None:
+        watermark -= delay
+        late = F.coalesce(F.col(event_time) <= F.timestamp_micros(F.lit(watermark)), F.lit(False))
+        remembered = [f"{path}/{r.folder}" for r in timed if r.latest_us + delay > watermark]
 
-    return timed.groupBy(key).applyInPandasWithState(
-        keep_first, outputStructType=schema, stateStructType=STATE_SCHEMA,
-        outputMode="append", timeoutConf=GroupStateTimeout.EventTimeTimeout)
+    seen = Observation()
+    counted = rows.observe(seen, F.max(F.unix_micros(event_time)).alias("latest_us"), F.count_if(late).alias("late_rows"))
+    first = first_arrival(counted.where(~late), key, order)
+    if remembered:
+        earlier = (spark.read.schema(rows.schema).parquet(*remembered)
+                   .where(F.col(event_time) > F.timestamp_micros(F.lit(watermark - delay))).select(key))
+        first = first.join(earlier, key, "left_anti").select(*rows.columns)
+    if written_at is not None:
+        first = first.withColumn(written_at, F.current_timestamp())
+    first.write.mode("overwrite").parquet(f"{path}/{folder}")
+    entry = spark.createDataFrame([(folder, seen.get["latest_us"], watermark, seen.get["late_rows"])], LOG_SCHEMA)
+    entry.coalesce(1).write.mode("overwrite").parquet(f"{path}_batches/{folder}")

@@ -2,21 +2,19 @@
 
 Each query reads an upstream table or source as a stream, applies the same
 operators as the batch jobs, and appends to a Parquet table with its own
-checkpoint, so a restart resumes offsets, seen files and dedup state and never
-writes a row twice.  Tables written by a streaming file sink are read back
-through its commit log, by batch readers and by downstream streams alike.
-
-The number of state partitions of a stateful query is fixed by
-``spark.sql.shuffle.partitions`` at its first run; set it for the target
-scale before the first checkpoint is written.
+checkpoint, so a restart resumes offsets and seen files and never writes a row
+twice.  Tables written by a streaming file sink are read back through its
+commit log, by batch readers and by downstream streams alike; those written one
+folder per micro-batch are read with ``read_appended``.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,12 +24,12 @@ from payrecon.sources import tables
 from payrecon.operators.dedup import PAYMENT_ARRIVAL
 from payrecon.schemas import SETTLEMENT_FIELDS
 from payrecon.sources.files import read_csv_stream
-from payrecon.streaming.dedup import first_within_watermark
+from payrecon.streaming.dedup import append_first_arrivals
 
-PAYMENT_DELAY = "20 minutes"
-SETTLEMENT_DELAY = "1 day"
+PAYMENT_DELAY_SECONDS = 20 * 60
+SETTLEMENT_DELAY_SECONDS = 24 * 60 * 60
 # Lines arrive in file-name order, then line order.
-SETTLEMENT_STREAM_ARRIVAL = ("source_file", "line_no")
+SETTLEMENT_STREAM_ARRIVAL = ("source_file", "read_order")
 
 
 def append_stream(df: DataFrame, path: str, checkpoint: str, name: str,
@@ -53,55 +51,78 @@ def payment_bronze(messages: DataFrame, run_id: str | None = None) -> DataFrame:
     return parse.stamp_lineage(parse.decode_envelope(messages), "upi_bronze_ingestion_time", run_id=run_id)
 
 
-def number_lines(rows: DataFrame) -> DataFrame:
-    """Add ``line_no`` to CSV rows of a batch: the line inside its file, the header being line 1.
+def keep_read_order(rows: DataFrame) -> DataFrame:
+    """Add ``read_order`` to CSV rows of a batch, which rises along the lines of each file.
 
-    Files are read whole by one task each (multi-line CSV is not split), so a
-    row's position in its task follows its line order; the positions are taken
-    before any shuffle and ranked per file.
+    A file is read whole by one task (multi-line CSV is not split), so a row's
+    position in the scan follows its line order and needs no shuffle.
     """
-    pos = rows.withColumn("_pos", F.monotonically_increasing_id())
-    rank = F.row_number().over(Window.partitionBy("source_file").orderBy("_pos")) + 1
-    return pos.withColumn("line_no", rank.cast("int")).drop("_pos")
+    return rows.withColumn("read_order", F.monotonically_increasing_id())
 
 
 def settlement_bronze_rows(rows: DataFrame, run_id: str | None = None) -> DataFrame:
     """Typed, rescued and stamped settlement rows of one batch of landed lines."""
-    return parse.stamp_lineage(quality.rescue_settlement_fields(number_lines(rows)), "ingested_time",
+    return parse.stamp_lineage(quality.rescue_settlement_fields(keep_read_order(rows)), "ingested_time",
                                run_id=run_id)
 
 
+def batch_stream(rows: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: str, name: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Call ``write(batch, folder)`` for each micro-batch, with a folder name that only this micro-batch has.
+
+    The name is ``<query id>/b<batch id>``.  The query id is that of the
+    checkpoint, so a new checkpoint, whose batches count from 0 again, never
+    meets the folders of an old one.
+    """
+    spark = rows.sparkSession
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        query_id = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        write(batch, batch_folder(query_id, batch_id))
+
+    writer = rows.writeStream.foreachBatch(write_batch).queryName(name).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def batch_folder(query_id: str, batch_id: int) -> str:
+    return f"{query_id}/b{batch_id:010d}"
+
+
 def settlement_bronze_stream(spark: SparkSession, landing: str, path: str, checkpoint: str,
                              name: str = "settlements_bronze", max_files_per_trigger: int | None = None,
                              available_now: bool = True, run_id: str | None = None) -> StreamingQuery:
     """Stream settlement CSV files landing under ``landing`` into the settlement bronze table at ``path``.
 
-    Each micro-batch is numbered, typed and rescued as a batch and written to
-    its own folder ``<query id>/b<batch id>`` under ``path``; the query id is
-    that of the checkpoint, so a new checkpoint, whose batches count from 0
-    again, never meets the folders of an old one.  A micro-batch replayed
-    after a failure finds its folder complete and writes nothing, or replaces
-    the partial output of its own failed attempt, so its rows land once.
-    Read the table with ``read_appended``.
+    Each micro-batch is typed and rescued as a batch and written to its own
+    folder under ``path``.  A micro-batch replayed after a failure finds its
+    folder complete and writes nothing, or replaces the partial output of its
+    own failed attempt, so its rows land once.
     """
     rows = read_csv_stream(spark, landing, SETTLEMENT_FIELDS, max_files_per_trigger=max_files_per_trigger)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        query_id = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
-        target = f"{path.rstrip('/')}/{query_id}/b{batch_id:010d}"
-        if tables.path_exists(spark, f"{target}/_SUCCESS"):
-            return
-        settlement_bronze_rows(batch, run_id).write.mode("overwrite").parquet(target)
+    def write(batch: DataFrame, folder: str) -> None:
+        target = f"{path.rstrip('/')}/{folder}"
+        if not tables.path_exists(spark, f"{target}/_SUCCESS"):
+            settlement_bronze_rows(batch, run_id).write.mode("overwrite").parquet(target)
 
-    writer = (rows.writeStream.foreachBatch(write_batch).queryName(name)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return batch_stream(rows, write, checkpoint, name, available_now)
+
+
+def first_arrival_stream(rows: DataFrame, path: str, checkpoint: str, name: str, key: str, event_time: str,
+                         delay_seconds: int, order: Sequence[str], written_at: str | None = None,
+                         available_now: bool = True) -> StreamingQuery:
+    """Stream the first arrival of each ``key`` within the watermark into the table at ``path``."""
+    def write(batch: DataFrame, folder: str) -> None:
+        append_first_arrivals(batch, path, folder, key, event_time, delay_seconds, order, written_at)
+
+    return batch_stream(rows, write, checkpoint, name, available_now)
 
 
-def read_appended(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_appended(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Batch read of a table written one folder per micro-batch."""
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
 def read_appended_stream(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -117,7 +138,7 @@ SETTLEMENT_BRONZE_SCHEMA = T.StructType(
        T.StructField("settled_timestamp", T.TimestampType()),
        T.StructField("source_file", T.StringType()),
        T.StructField("_rescued_data", T.StringType()),
-       T.StructField("line_no", T.IntegerType()),
+       T.StructField("read_order", T.LongType()),
        T.StructField("run_id", T.StringType()),
        T.StructField("ingested_time", T.TimestampType())])
 
@@ -132,19 +153,18 @@ def payment_quarantine(inflated: DataFrame, run_id: str | None = None) -> DataFr
     return out if run_id is None else out.withColumn("run_id", F.lit(run_id))
 
 
-def payment_silver(inflated: DataFrame, delay: str = PAYMENT_DELAY, exact_first: bool = True) -> DataFrame:
-    """Valid, standardised payments, first arrival per txn_id within the watermark."""
-    standardized = quality.standardize_payments(quality.valid_payments(inflated))
-    first = first_within_watermark(standardized, "txn_id", "initiated_timestamp", delay, PAYMENT_ARRIVAL,
-                                   exact_first)
-    return parse.stamp_lineage(first, "silver_processed_timestamp")
+def payment_silver_stream(standardized: DataFrame, path: str, checkpoint: str, name: str = "payments_silver",
+                          delay_seconds: int = PAYMENT_DELAY_SECONDS) -> StreamingQuery:
+    """First arrival per txn_id of valid, standardised payments, within the watermark."""
+    return first_arrival_stream(standardized, path, checkpoint, name, "txn_id", "initiated_timestamp", delay_seconds,
+                                PAYMENT_ARRIVAL, "silver_processed_timestamp")
 
 
-def settlement_silver(bronze: DataFrame, delay: str = SETTLEMENT_DELAY, exact_first: bool = True) -> DataFrame:
-    """Valid settlements, status upper-cased, first arrival per txn_id within the watermark."""
-    valid = quality.valid_settlements(bronze)
-    return first_within_watermark(valid, "txn_id", "settled_timestamp", delay, SETTLEMENT_STREAM_ARRIVAL,
-                                  exact_first)
+def settlement_silver_stream(valid: DataFrame, path: str, checkpoint: str, name: str = "settlements_silver",
+                             delay_seconds: int = SETTLEMENT_DELAY_SECONDS) -> StreamingQuery:
+    """First arrival per txn_id of valid settlements, within the watermark."""
+    return first_arrival_stream(valid, path, checkpoint, name, "txn_id", "settled_timestamp", delay_seconds,
+                                SETTLEMENT_STREAM_ARRIVAL)
 
 
 def settlement_quarantine(bronze: DataFrame, run_id: str | None = None) -> DataFrame:

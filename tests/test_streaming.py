@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 from payrecon.plans import batch
 from payrecon.sources import tables
 from payrecon.streaming import cycle, queries
-from payrecon.streaming.dedup import first_within_watermark
+from payrecon.streaming.dedup import append_first_arrivals, batch_log
 from tests.rows import messages, payload
 
 UTC = timezone.utc
@@ -42,7 +42,7 @@ def test_incremental_runs_resume_and_drop_late_rows(spark):
                                       'B,RB,"1,000.00",SETTLED,2024-01-30,2024-01-30T11:00:00Z',
                                       "Z,RZ,5.00,PENDING,2024-01-30,2024-01-30T11:00:00Z"])
     cycle.run_incremental(spark, inputs, layout, AS_OF, job_run_id="r1")
-    silver = {r.txn_id: r for r in spark.read.parquet(layout.table("payments_silver")).collect()}
+    silver = {r.txn_id: r for r in queries.read_appended(spark, layout.table("payments_silver")).collect()}
     assert set(silver) == {"A", "B"} and silver["A"].status == "PENDING"
     assert spark.read.parquet(layout.table("payments_quarantine")).count() == 1
     assert spark.read.parquet(layout.table("payments_bronze")).count() == 4
@@ -55,7 +55,7 @@ def test_incremental_runs_resume_and_drop_late_rows(spark):
     ], t1 + timedelta(hours=3))
     _land_csv(landing, "s_0002.csv", ["D,RD,7.00,SETTLED,2024-01-30,2024-01-30T12:30:00Z"])
     cycle.run_incremental(spark, inputs, layout, AS_OF, job_run_id="r2")
-    silver = {r.txn_id for r in spark.read.parquet(layout.table("payments_silver")).collect()}
+    silver = {r.txn_id for r in queries.read_appended(spark, layout.table("payments_silver")).collect()}
     assert silver == {"A", "B", "D"}
     assert spark.read.parquet(layout.table("payments_bronze")).count() == 7
     rec = {(r.upi_txn_id or r.settlement_txn_id): r.reconciliation
@@ -67,6 +67,8 @@ def test_incremental_runs_resume_and_drop_late_rows(spark):
     drops = progress.filter("name = 'payments_silver' AND job_run_id = 'r2'").selectExpr(
         "aggregate(state_operators, 0L, (a, o) -> a + coalesce(o.num_rows_dropped_by_watermark, 0L)) AS d")
     assert sum(r.d for r in drops.collect()) == 1
+    marks = progress.filter("name = 'payments_silver' AND job_run_id = 'r2'").select("watermark").distinct()
+    assert [r.watermark for r in marks.collect()] == ["2024-01-30T09:45:00.000Z"]
 
     # Third run with no new input adds nothing and keeps the reconciled rows.
     before = sorted(map(tuple, tables.read_table(spark, layout.table("reconciled")).drop("ingested_time",
@@ -110,6 +112,16 @@ def test_single_batch_run_equals_batch_job(spark):
     assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
 
+def test_run_without_any_settlement_file(spark):
+    root = tables.new_workspace(spark, "test-no-settlements")
+    os.makedirs(f"{root}/settlements")
+    _land_messages(spark, f"{root}/messages", [payload(txn_id="A")], datetime(2024, 1, 30, 10, 0, tzinfo=UTC))
+    inputs = cycle.Inputs(settlement_landing=f"{root}/settlements", message_files=f"{root}/messages")
+    paths = cycle.run_incremental(spark, inputs, cycle.PipelineLayout(f"{root}/pipeline"), AS_OF)
+    found = tables.read_table(spark, paths["reconciled"]).collect()
+    assert [(r.upi_txn_id, r.reconciliation) for r in found] == [("A", "DISCREPANCY UNSETTLED SUCCESS")]
+
+
 def test_new_checkpoint_on_an_old_settlement_table_loses_no_file(spark):
     root = tables.new_workspace(spark, "test-checkpoint")
     table = f"{root}/bronze"
@@ -127,7 +139,27 @@ def test_stream_dedup_does_not_depend_on_the_session_time_zone(spark):
         rows = spark.sql("SELECT id % 2 AS id, timestamp_seconds(1706608800 + id) AS at FROM range(6)")
         rows.write.parquet(f"{root}/in")
         stream = spark.readStream.schema(rows.schema).parquet(f"{root}/in")
-        kept = first_within_watermark(stream, "id", "at", "20 minutes", ["at"])
-        queries.append_stream(kept, f"{root}/out", f"{root}/checkpoint", "zone").awaitTermination()
-        found = spark.read.schema(rows.schema).parquet(f"{root}/out").selectExpr("id", "unix_seconds(at) AS at").collect()
+        queries.first_arrival_stream(stream, f"{root}/out", f"{root}/checkpoint", "zone", "id", "at", 1200,
+                                     ["at"]).awaitTermination()
+        found = queries.read_appended(spark, f"{root}/out").selectExpr("id", "unix_seconds(at) AS at").collect()
         assert sorted(map(tuple, found)) == [(0, 1706608800), (1, 1706608801)]
+
+
+def test_first_arrivals_over_batches_and_a_replay(spark):
+    path = f"{tables.new_workspace(spark, 'test-first')}/silver"
+
+    def add(folder, *rows):
+        batch = spark.createDataFrame(rows, "id string, minute long, n long").selectExpr(
+            "id", "timestamp_seconds(1706608800 + 60 * minute) AS at", "n")
+        append_first_arrivals(batch, path, folder, "id", "at", 20 * 60, ["n"])
+        return sorted((r.id, r.n) for r in queries.read_appended(spark, path).collect())
+
+    first = [("a", 1), ("b", 3), ("none", 4)]
+    assert add("q/b0", ("a", 0, 2), ("a", 1, 1), ("b", 30, 3), ("none", None, 4)) == first
+    # The watermark is now at minute 10: "late" lies on it, and "a" is remembered until it reaches minute 21.
+    again = [("a", 25, 5), ("late", 10, 6), ("c", 41, 7), ("b", 45, 8)]
+    assert add("q/b1", *again) == sorted([*first, ("c", 7)])
+    assert add("q/b1", *again) == sorted([*first, ("c", 7)])
+    # At minute 25 "a" is forgotten, "b" is not.
+    assert add("q/b2", ("a", 46, 9), ("b", 46, 10)) == sorted([*first, ("c", 7), ("a", 9)])
+    assert {r.folder: r.late_rows for r in batch_log(spark, path).collect()} == {"q/b0": 0, "q/b1": 1, "q/b2": 0}
