@@ -20,15 +20,18 @@ PAYMENT_ARRIVAL = ("timestamp", "partition", "offset")
 SETTLEMENT_ARRIVAL = ("source_file", "line_no")
 
 
-def first_arrival(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def first_arrival(df: DataFrame, key: str, order: Sequence[str], ties_by_hash: bool = False) -> DataFrame:
     """One row per distinct ``key``: the row that is first in ``order``, unchanged.
 
     Rows that tie in ``order`` are ranked by their remaining columns in column
     order (ascending, NULL first), so identical repeats collapse and the
-    survivor never depends on partitioning or task timing.
+    survivor never depends on partitioning or task timing.  ``ties_by_hash``
+    ranks them by one hash of those columns instead: as stable, and the shuffle
+    carries each column once.  Use it where ties are copies of one row.
     """
     rest = [c for c in df.columns if c != key]
-    ordering = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest if c not in order])
+    others = [F.col(c) for c in rest if c not in order]
+    ordering = F.struct(*order, *([F.xxhash64(*others)] if ties_by_hash and others else others))
     first = df.groupBy(key).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), ordering).alias("_first"))
     # The grouping key is passed through as is, so the output stays hash
     # partitioned on it and a following join on the key needs no new shuffle.
@@ -37,7 +40,7 @@ def first_arrival(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
 def dedup_payments(standardized: DataFrame) -> DataFrame:
     """Keep the first message per ``txn_id`` by timestamp, then partition, then offset."""
-    return first_arrival(standardized, "txn_id", PAYMENT_ARRIVAL)
+    return first_arrival(standardized, "txn_id", PAYMENT_ARRIVAL, ties_by_hash=True)
 
 
 def dedup_settlements(valid: DataFrame) -> DataFrame:

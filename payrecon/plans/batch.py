@@ -7,6 +7,7 @@ the results.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -34,16 +35,21 @@ class SettlementTables:
 
 
 def payment_tables(messages: DataFrame, as_of: datetime | None = None,
-                   processed_at: datetime | None = None) -> PaymentTables:
+                   processed_at: datetime | None = None, silver_columns: Sequence[str] | None = None) -> PaymentTables:
     """Parse, type, flag, validate, standardise and deduplicate payment messages.
 
     ``as_of`` is the processing time used for ``late_flag``; ``processed_at``
-    stamps ``silver_processed_timestamp`` (the clock when None).
+    stamps ``silver_processed_timestamp`` (the clock when None).  With
+    ``silver_columns`` the silver payments have those, the id and the arrival
+    columns only, and the deduplication shuffles no others.
     """
     inflated = parse.inflate_payments(messages, as_of)
     valid, quarantined = quality.split_payments(inflated)
     standardized = quality.standardize_payments(valid)
-    silver = parse.stamp_lineage(dedup.dedup_payments(standardized), "silver_processed_timestamp", processed_at)
+    arrived = standardized
+    if silver_columns is not None:
+        arrived = standardized.select(*dict.fromkeys(["txn_id", *silver_columns, *dedup.PAYMENT_ARRIVAL]))
+    silver = parse.stamp_lineage(dedup.dedup_payments(arrived), "silver_processed_timestamp", processed_at)
     return PaymentTables(inflated, valid, quarantined, standardized, silver)
 
 

@@ -3,9 +3,10 @@
 Each job takes ``(spark, tables_dir)`` plus keyword parameters and returns a
 DataFrame.  ``tables_dir`` holds ``payment_messages``, ``settlement_rows``,
 ``pipeline_events``, ``run_metrics`` and ``stream_progress`` as
-``<name>.parquet``.  Jobs that maintain tables write them under a fresh folder
-of the shared workspace (the session's checkpoint directory) and return what
-they wrote, read back.
+``<name>.parquet``.  Jobs that maintain tables keep them under ``tables_root``:
+calling one again there appends to, overwrites or upserts the same table.
+Without it they start in a fresh folder of the shared workspace (the session's
+checkpoint directory).  They return the table, read back.
 
 Every job sets the session time zone it is given (UTC by default), because
 dates and hours of payments are rendered in it.  ``DEFAULT_AS_OF`` is the
@@ -36,6 +37,7 @@ SILVER_COLUMNS = PAYMENT_FIELDS + ["key", "topic", "partition", "offset", "times
                                    "late_flag", "txn_date", "txn_hour", "silver_processed_timestamp"]
 VALIDATED_COLUMNS = ["txn_id", "rrn", "amount", "status", "channel", "txn_type", "npci_response_code",
                      "initiated_timestamp", "partition", "offset"]
+OUTCOME_INPUTS = ["amount", "status", "initiated_timestamp"]
 SETTLEMENT_TYPED_COLUMNS = SETTLEMENT_FIELDS + ["_rescued_data", "source_file", "line_no"]
 SETTLEMENT_VALID_COLUMNS = SETTLEMENT_FIELDS + ["source_file", "line_no"]
 
@@ -64,16 +66,17 @@ def _run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.input_table(spark, tables_dir, "run_metrics")
 
 
-def _payments(spark, tables_dir, as_of) -> batch.PaymentTables:
-    return batch.payment_tables(_messages(spark, tables_dir), as_of)
+def _payments(spark, tables_dir, as_of, silver_columns=None) -> batch.PaymentTables:
+    return batch.payment_tables(_messages(spark, tables_dir), as_of, silver_columns=silver_columns)
 
 
 def _settlements(spark, tables_dir) -> batch.SettlementTables:
     return batch.settlement_tables(_settlement_rows(spark, tables_dir))
 
 
-def _reconciled(spark, tables_dir, as_of, variant="elapsed") -> DataFrame:
-    pay = _payments(spark, tables_dir, as_of)
+def _reconciled(spark, tables_dir, as_of, variant="elapsed", also=()) -> DataFrame:
+    """Reconciled records with the payment columns that outcomes need and those in ``also``."""
+    pay = _payments(spark, tables_dir, as_of, [*OUTCOME_INPUTS, *also])
     st = _settlements(spark, tables_dir)
     return batch.reconciled(pay.silver, st.silver, as_of, variant)
 
@@ -125,12 +128,13 @@ def validate_payments(spark: SparkSession, tables_dir: str, time_zone: str = "UT
     return quality.valid_payments(typed).select(*VALIDATED_COLUMNS)
 
 
-def quarantine_payments(spark: SparkSession, tables_dir: str, time_zone: str = "UTC") -> DataFrame:
+def quarantine_payments(spark: SparkSession, tables_dir: str, tables_root: str | None = None,
+                        time_zone: str = "UTC") -> DataFrame:
     """Payment messages failing any rule, with the failed rule names, appended to the quarantine table."""
     _start(spark, time_zone)
     typed = parse.type_payments(parse.parse_payments(_messages(spark, tables_dir)))
     out = quality.quarantine_payments(typed).select(*VALIDATED_COLUMNS, "failed_rules")
-    path = f"{tables.new_workspace(spark, 'payment-quarantine')}/payments_quarantine"
+    path = f"{tables_root or tables.new_workspace(spark, 'payment-quarantine')}/payments_quarantine"
     tables.append_table(out, path)
     return spark.read.parquet(path)
 
@@ -197,11 +201,12 @@ def validate_settlements(spark: SparkSession, tables_dir: str, time_zone: str =
     return _settlements(spark, tables_dir).valid.select(*SETTLEMENT_VALID_COLUMNS)
 
 
-def quarantine_settlements(spark: SparkSession, tables_dir: str, time_zone: str = "UTC") -> DataFrame:
+def quarantine_settlements(spark: SparkSession, tables_dir: str, tables_root: str | None = None,
+                           time_zone: str = "UTC") -> DataFrame:
     """Settlement lines failing any rule, with rescued text and failed rules, appended to quarantine."""
     _start(spark, time_zone)
     out = _settlements(spark, tables_dir).quarantine.select(*SETTLEMENT_TYPED_COLUMNS, "failed_rules")
-    path = f"{tables.new_workspace(spark, 'settlement-quarantine')}/settlements_quarantine"
+    path = f"{tables_root or tables.new_workspace(spark, 'settlement-quarantine')}/settlements_quarantine"
     tables.append_table(out, path)
     return spark.read.parquet(path)
 
@@ -233,31 +238,33 @@ def match_settlements(spark: SparkSession, tables_dir: str, as_of: datetime = DE
                       time_zone: str = "UTC") -> DataFrame:
     """Full outer join of reconcilable payments with silver settlements on txn_id."""
     _start(spark, time_zone)
-    pay = _payments(spark, tables_dir, as_of)
+    pay = _payments(spark, tables_dir, as_of, [*OUTCOME_INPUTS, "rrn"])
     st = _settlements(spark, tables_dir)
     return batch.joined_records(pay.silver, st.silver).select(*MATCH_COLUMNS)
 
 
-def _refresh_reconciled(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    path = f"{tables.new_workspace(spark, job)}/reconciled"
+def _refresh_reconciled(spark: SparkSession, df: DataFrame, job: str, tables_root: str | None) -> DataFrame:
+    path = f"{tables_root or tables.new_workspace(spark, job)}/reconciled"
     tables.refresh_table(df, path)
     return tables.read_table(spark, path)
 
 
 def reconcile_elapsed(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                      tables_root: str | None = None,
                       time_zone: str = "UTC") -> DataFrame:
     """Reconciled records with elapsed-time ageing; overwrites the reconciled table."""
     _start(spark, time_zone)
-    rec = _reconciled(spark, tables_dir, as_of, "elapsed").select(*RECONCILED_COLUMNS)
-    return _refresh_reconciled(spark, rec, "reconcile-elapsed")
+    rec = _reconciled(spark, tables_dir, as_of, "elapsed", ["rrn"]).select(*RECONCILED_COLUMNS)
+    return _refresh_reconciled(spark, rec, "reconcile-elapsed", tables_root)
 
 
 def reconcile_calendar(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                       tables_root: str | None = None,
                        time_zone: str = "UTC") -> DataFrame:
     """Reconciled records with calendar-day ageing; overwrites its reconciled table."""
     _start(spark, time_zone)
-    rec = _reconciled(spark, tables_dir, as_of, "calendar").select(*RECONCILED_COLUMNS)
-    return _refresh_reconciled(spark, rec, "reconcile-calendar")
+    rec = _reconciled(spark, tables_dir, as_of, "calendar", ["rrn"]).select(*RECONCILED_COLUMNS)
+    return _refresh_reconciled(spark, rec, "reconcile-calendar", tables_root)
 
 
 def reconciliation_outcome_totals(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
@@ -315,7 +322,8 @@ def hourly_payment_volume(spark: SparkSession, tables_dir: str, as_of: datetime
                           time_zone: str = "UTC") -> DataFrame:
     """Per initiation date, hour and status: silver payments, value and late ones."""
     _start(spark, time_zone)
-    return reports.hourly_volume(_payments(spark, tables_dir, as_of).silver)
+    return reports.hourly_volume(
+        _payments(spark, tables_dir, as_of, ["txn_date", "txn_hour", "status", "amount", "late_flag"]).silver)
 
 
 def quarantine_reason_summary(spark: SparkSession, tables_dir: str, time_zone: str = "UTC") -> DataFrame:
@@ -329,14 +337,14 @@ def exception_worklist(spark: SparkSession, tables_dir: str, as_of: datetime = D
                        time_zone: str = "UTC") -> DataFrame:
     """Flagged reconciled records with their age in hours at the processing time."""
     _start(spark, time_zone)
-    return reports.exception_worklist(_reconciled(spark, tables_dir, as_of), as_of)
+    return reports.exception_worklist(_reconciled(spark, tables_dir, as_of, also=["rrn"]), as_of)
 
 
 def pair_mismatch_report(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
                          time_zone: str = "UTC") -> DataFrame:
     """Matched pairs whose amounts or reference numbers differ."""
     _start(spark, time_zone)
-    return reports.pair_mismatches(_reconciled(spark, tables_dir, as_of))
+    return reports.pair_mismatches(_reconciled(spark, tables_dir, as_of, also=["rrn"]))
 
 
 def status_update_losses(spark: SparkSession, tables_dir: str, time_zone: str = "UTC") -> DataFrame:
@@ -367,7 +375,7 @@ def variant_outcome_diff(spark: SparkSession, tables_dir: str, as_of: datetime =
                          time_zone: str = "UTC") -> DataFrame:
     """Records whose outcome differs between elapsed-time and calendar-day ageing."""
     _start(spark, time_zone)
-    pay = _payments(spark, tables_dir, as_of)
+    pay = _payments(spark, tables_dir, as_of, OUTCOME_INPUTS)
     st = _settlements(spark, tables_dir)
     return reports.variant_differences(batch.joined_records(pay.silver, st.silver), as_of)
 
@@ -376,7 +384,7 @@ def payee_exception_totals(spark: SparkSession, tables_dir: str, as_of: datetime
                            time_zone: str = "UTC") -> DataFrame:
     """Per payee address: reconciled payments, flagged ones and flagged money."""
     _start(spark, time_zone)
-    return reports.payee_exceptions(_reconciled(spark, tables_dir, as_of))
+    return reports.payee_exceptions(_reconciled(spark, tables_dir, as_of, also=["payee_vpa"]))
 
 
 # ---------------------------------------------------------------- run metrics
@@ -419,6 +427,13 @@ def assign_messages_to_runs(spark: SparkSession, tables_dir: str, time_zone: str
     return metrics.assign_to_runs(_messages(spark, tables_dir), windows)
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once and read back, for results that are used more than once."""
+    path = f"{tables.new_workspace(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _apply_run_updates(spark: SparkSession, path: str, updates: DataFrame) -> DataFrame:
     """Upsert run-metric updates into the versioned table at ``path`` and return the new version.
 
@@ -434,28 +449,30 @@ def _apply_run_updates(spark: SparkSession, path: str, updates: DataFrame) -> Da
     return tables.read_table(spark, path)
 
 
-def record_run_metrics(spark: SparkSession, tables_dir: str, time_zone: str = "UTC") -> DataFrame:
+def record_run_metrics(spark: SparkSession, tables_dir: str, tables_root: str | None = None,
+                       time_zone: str = "UTC") -> DataFrame:
     """Derive each update's counts, rejection rate and durations and upsert them into run metrics.
 
     The run metrics table is created empty when absent; the rows returned are
     the upserted runs with the columns this job sets.
     """
     _start(spark, time_zone)
-    updates = metrics.run_metrics_from_events(_events(spark, tables_dir))
-    path = f"{tables.new_workspace(spark, 'run-metrics')}/run_metrics"
+    updates = _stored(metrics.run_metrics_from_events(_events(spark, tables_dir)), "run-updates")
+    path = f"{tables_root or tables.new_workspace(spark, 'run-metrics')}/run_metrics"
     tables.create_once(spark.createDataFrame([], RUN_METRICS_SCHEMA), path)
     table = _apply_run_updates(spark, path, updates)
     return table.join(updates.select("run_id"), "run_id", "left_semi").select(*updates.columns)
 
 
-def upsert_run_metrics(spark: SparkSession, tables_dir: str, time_zone: str = "UTC") -> DataFrame:
+def upsert_run_metrics(spark: SparkSession, tables_dir: str, tables_root: str | None = None,
+                       time_zone: str = "UTC") -> DataFrame:
     """The run metrics table after upserting the event-log measurements into it.
 
     The stored table starts as a copy of the given run metrics history.
     """
     _start(spark, time_zone)
-    updates = metrics.run_metrics_from_events(_events(spark, tables_dir))
-    path = f"{tables.new_workspace(spark, 'run-metrics')}/run_metrics"
+    updates = _stored(metrics.run_metrics_from_events(_events(spark, tables_dir)), "run-updates")
+    path = f"{tables_root or tables.new_workspace(spark, 'run-metrics')}/run_metrics"
     tables.create_once(_run_metrics(spark, tables_dir).select(*RUN_METRICS_SCHEMA.fieldNames()), path)
     return _apply_run_updates(spark, path, updates)
 
@@ -466,11 +483,12 @@ def stream_row_counts(spark: SparkSession, tables_dir: str, time_zone: str = "UT
     return metrics.stream_row_counts(_progress(spark, tables_dir))
 
 
-def record_stream_run_metrics(spark: SparkSession, tables_dir: str, time_zone: str = "UTC") -> DataFrame:
+def record_stream_run_metrics(spark: SparkSession, tables_dir: str, tables_root: str | None = None,
+                              time_zone: str = "UTC") -> DataFrame:
     """Run counts of the streaming-query pipeline from its progress records, upserted by run id."""
     _start(spark, time_zone)
-    updates = metrics.stream_run_metrics(_progress(spark, tables_dir))
-    path = f"{tables.new_workspace(spark, 'stream-run-metrics')}/run_metrics"
+    updates = _stored(metrics.stream_run_metrics(_progress(spark, tables_dir)), "run-updates")
+    path = f"{tables_root or tables.new_workspace(spark, 'stream-run-metrics')}/run_metrics"
     tables.create_once(spark.createDataFrame([], updates.schema), path)
     table = _apply_run_updates(spark, path, updates)
     return table.join(updates.select("run_id"), "run_id", "left_semi").select(*updates.columns)
@@ -576,7 +594,7 @@ def bank_pair_exception_rates(spark: SparkSession, tables_dir: str, as_of: datet
                               time_zone: str = "UTC") -> DataFrame:
     """Per payer and payee bank: reconciled payments, exceptions and the exception rate."""
     _start(spark, time_zone)
-    return reports.bank_pair_exceptions(_reconciled(spark, tables_dir, as_of))
+    return reports.bank_pair_exceptions(_reconciled(spark, tables_dir, as_of, also=["payer_bank", "payee_bank"]))
 
 
 def exception_aging_buckets(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
