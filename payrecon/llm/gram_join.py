@@ -13,12 +13,14 @@ from pyspark.sql.types import ArrayType, LongType
 
 from payrecon.llm.bytewise import Words, mix, powers, text_slices
 from payrecon.llm.components import connected_components
+from payrecon.llm.hot_keys import join_counted
 from payrecon.llm.scratch import materialize
 
 GRAM_WORDS = 5
 HEAD_GRAMS = 64
 PATH_GRAMS = 32
 BLOCK_SETS = 1000
+SLICE_SETS = 256
 _FACTOR = 0xD1342543DE82EF95
 
 
@@ -69,6 +71,20 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([x.tobytes() for x in gram_sets(texts)], pa.binary())], ["doc_id", "component", "grams"])
 
 
+def _gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for every gram of every set."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, SLICE_SETS):
+            part = batch.slice(first, SLICE_SETS)
+            sets = [np.frombuffer(x, np.int64) for x in part.column("grams").to_pylist()]
+            sizes = np.array([len(x) for x in sets], np.int64)
+            row = pa.array(np.repeat(np.arange(len(sets)), sizes))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").take(row), part.column("component").take(row),
+                 pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(sets))],
+                ["doc_id", "component", "size", "gram"])
+
+
 class GramTrie:
     """Ordered sets in a prefix tree whose chains of single children are one node.
 
@@ -144,20 +160,34 @@ def _linked(rows: pd.DataFrame) -> pd.DataFrame:
                          "linked": names[groups]})
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Groups of sets that may be linked: ``node, component``.
+def _met(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.drop_duplicates(["doc_id", "grams"])
+    names, groups = np.unique(rows["component"], return_inverse=True)
+    joined = GramTrie([np.frombuffer(x, np.uint64) for x in rows["grams"]]).link(groups)
+    return pd.DataFrame({"a": names[groups], "b": names[joined]}).query("a != b").drop_duplicates()
 
-    Sets that are 80 percent alike share two grams in a row among their first
-    ones: always up to 32 grams, and beyond with a probability above
-    1 - 1e-9, as the order of grams is that of their hashes.  Each such pair
-    is a path in a prefix tree; the sets on it are tied to the smallest of
-    them if half of their first grams, as far as both lists reach, agree.
+
+def _shared_paths(sets: DataFrame) -> DataFrame:
+    """Paths that several sets are on: ``path, doc_id, least``, the smallest id on the path.
+
+    A path is two grams in a row among a set's first ones.  Sets that are 80
+    percent alike share one: always up to 32 grams, and beyond with a
+    probability above 1 - 1e-9, as the order of grams is that of their hashes.
     """
     start = F.slice("head", 1, PATH_GRAMS)
     pairs = F.transform(F.slice("head", 2, PATH_GRAMS - 1), lambda x, i: F.xxhash64(F.get(start, i), x))
     paths = sets.where("n_shingles > 1").select(F.explode(pairs).alias("path"), "doc_id")
     shared = paths.groupBy("path").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    ties = paths.join(shared, "path").where("doc_id > least").select("doc_id", "least").distinct()
+    return materialize(paths.join(shared.drop("n"), "path"), "shared-paths")
+
+
+def _candidates(sets: DataFrame, paths: DataFrame) -> DataFrame:
+    """Groups of sets that are probably linked: ``node, component``.
+
+    The sets on a path are tied to the smallest of them if half of their
+    first grams, as far as both lists reach, agree.
+    """
+    ties = paths.where("doc_id > least").select("doc_id", "least").distinct()
     heads = sets.select("doc_id", "head")
     reach = lambda name: F.when(F.size(name) < HEAD_GRAMS, F.lit((1 << 63) - 1)).otherwise(F.array_max(name))
     limit = F.least(reach("head"), reach("other"))
@@ -168,6 +198,55 @@ def _candidates(sets: DataFrame) -> DataFrame:
     return connected_components(near.select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
 
 
+def _links_between(docs: DataFrame, paths: DataFrame, reached: DataFrame) -> DataFrame:
+    """Links between the components in ``reached`` (``node, component``), as components ``a, b``.
+
+    Only sets that share a path with a set of another component can have one.
+    Their grams are put in order, first those that one component alone holds,
+    then from rare to common.  Linked sets share one of the first fifth of
+    their grams in any order, so the sets that have such a gram in common meet
+    and are compared in full.  Rare grams share a block.  Where a gram has more
+    sets than a block holds, these are cut into shares of which every two
+    meet, except those of its largest component.
+    """
+    on = (paths.join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+          .select("path", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    several = F.min("component") < F.max("component")
+    mixed = on.groupBy("path").agg(several.alias("mixed")).where("mixed").select("path")
+    apart = on.join(mixed, "path").select("doc_id", "component").distinct()
+    sets = docs.select("doc_id", "text").join(apart, "doc_id").select("doc_id", "component", "text")
+    sets = materialize(sets.mapInArrow(_sets, sets.drop("text").schema.add("grams", "binary"))
+                       .where("length(grams) > 8"), "sets-apart")
+    grams = sets.mapInArrow(_gram_rows, sets.drop("grams").schema.add("size", "long").add("gram", "long"))
+    common = materialize(grams.groupBy("gram").agg(F.count("*").alias("held"), several.alias("mixed"))
+                         .where("mixed").select("gram", "held", F.col("held").alias("n")), "common-grams")
+    total = common.agg(F.coalesce(F.sum("held"), F.lit(0))).first()[0]
+    one = Window.partitionBy("doc_id", "component", "size")
+    first = materialize(
+        join_counted(grams, common, "gram", total)
+        .withColumn("nth", F.row_number().over(one.orderBy("n", "gram"))).withColumn("others", F.count("*").over(one))
+        .where(F.col("size") - F.col("others") + F.col("nth") <= F.floor(F.col("size") / 5) + 1)
+        .select("gram", "doc_id", "component").distinct(), "first-grams")
+    holders = (first.groupBy("gram", "component").agg(F.count("*").alias("n")).groupBy("gram")
+               .agg(F.sum("n").alias("held"), F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("several"))
+               .where("several > 1"))
+    is_large = F.col("held") > BLOCK_SETS
+    holders = materialize(holders.select(
+        "gram", "held", F.col("main.component").alias("main"),
+        F.when(is_large, F.ceil(F.col("main.n") / BLOCK_SETS)).otherwise(0).alias("mains"),
+        F.when(is_large, F.ceil((F.col("held") - F.col("main.n")) / BLOCK_SETS)).otherwise(1).alias("rest")), "holders")
+    total = holders.agg(F.coalesce(F.sum("held"), F.lit(0))).first()[0]
+    place, is_main = F.xxhash64("doc_id"), (F.col("component") == F.col("main")) & (F.col("mains") > 0)
+    share = F.when(is_main, F.pmod(place, "mains")).otherwise(F.col("mains") + F.pmod(place, "rest"))
+    others = F.explode(F.sequence(F.when(is_main, F.col("mains")).otherwise(0), F.col("mains") + F.col("rest") - 1))
+    block = F.when(F.col("mains") > 0, F.col("gram")).otherwise(F.pmod(F.xxhash64("gram"), F.lit(total // BLOCK_SETS + 1)))
+    placed = (join_counted(first, holders, "gram", total)
+              .select("doc_id", block.alias("block"), share.alias("share"), others.alias("other"))
+              .select("doc_id", "block", F.least("share", "other").alias("low"), F.greatest("share", "other").alias("high"))
+              .distinct())
+    return sets.join(placed, "doc_id").groupBy("block", "low", "high").applyInPandas(_met, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
 
@@ -180,7 +259,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Equal sets are joined first and go on as one.  Candidate groups are cut
     into blocks.  Each block, with the group's smallest document in all of
     them, is joined through its prefix tree; sets that do not reach that
-    document then meet every block.
+    document then meet every block.  Links between the components found so far
+    are then looked for by the sets' rarest grams.
     """
     measured = materialize(docs.select("doc_id", "text").mapInArrow(
         _heads, docs.select("doc_id").schema.add("n_shingles", "long").add("set_a", "long").add("set_b", "long")
@@ -188,7 +268,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     key = ["n_shingles", "set_a", "set_b"]
     sets = materialize(measured.where("n_shingles > 0 and doc_id is not null").groupBy(*key)
                        .agg(F.min(F.struct("doc_id", "head")).alias("one")).select(*key, "one.*"), "gram-sets")
-    groups = _candidates(sets)
+    paths = _shared_paths(sets)
+    groups = _candidates(sets, paths)
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
     texts = docs.select("doc_id", "text").join(
         groups.select(F.col("node").alias("doc_id"), "component"), "doc_id").select("doc_id", "component", "text")
@@ -208,8 +289,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .groupBy("component", "block").applyInPandas(_linked, schema))
     links = found.union(again).select(F.col("doc_id").alias("a"), F.col("linked").alias("b"))
     reached = connected_components(links)
+    joined = connected_components(_links_between(docs, paths, reached)).select(
+        F.col("node").alias("part"), F.col("component").alias("whole"))
     classes = (sets.join(reached, sets.doc_id == reached.node, "left")
-               .select(*key, F.coalesce("component", "doc_id").alias("component_id")))
+               .withColumn("part", F.coalesce("component", "doc_id")).join(joined, "part", "left")
+               .select(*key, F.coalesce("whole", "part").alias("component_id")))
     return (measured.select("doc_id", *key).join(classes, key, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 

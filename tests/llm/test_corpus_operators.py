@@ -67,7 +67,7 @@ def test_passages_of_earlier_documents_are_cut_out(docs, texts):
     assert {r.doc_id: r.kept_sha256 for r in found} == want and any(r.n_removed for r in found)
 
 
-def test_near_duplicates_equal_those_of_all_pairs(docs, texts):
+def groups_of_all_pairs(texts):
     sets = {}
     for doc_id, text in texts.items():
         words = text.translate(LOWER).split()
@@ -78,9 +78,26 @@ def test_near_duplicates_equal_those_of_all_pairs(docs, texts):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {d: low if g == high else g for d, g in group.items()}
+    return {d: (len(sets[d]), group[d]) for d in sets}
+
+
+def test_near_duplicates_equal_those_of_all_pairs(docs, texts):
+    want = groups_of_all_pairs(texts)
     found = gram_join.near_duplicates(docs).where("doc_id is not null").collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {d: (len(sets[d]), group[d]) for d in sets}
-    assert gram_join.keep_one_of_each(docs).where("doc_id is not null").count() == len(set(group.values()))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == want
+    assert gram_join.keep_one_of_each(docs).where("doc_id is not null").count() == len({g for _, g in want.values()})
+
+
+def test_short_near_duplicates_are_found_among_others_with_the_same_words(spark):
+    draw = random.Random(5)
+    new = lambda n: ["".join(draw.choices(string.ascii_lowercase, k=8)) for _ in range(n)]
+    pairs = [(own, own + new(1)) for own in (new(8) for _ in range(8))]
+    others = [own[i:i + 5] + new(1) + own[j:j + 5] for own, _ in pairs for i in range(4) for j in range(i) for _ in range(12)]
+    texts = {i: " ".join(words) for i, words in enumerate([*others, *(x for pair in pairs for x in pair)])}
+    want = groups_of_all_pairs(texts)
+    found = gram_join.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == want
+    assert len({g for _, g in want.values()}) == len(texts) - len(pairs)
 
 
 def test_pieces_hold_every_id_once_without_gaps(docs, texts, tokenizer):
