@@ -156,8 +156,7 @@ def _linked(rows: pd.DataFrame) -> pd.DataFrame:
     number = {group: i for i, group in enumerate(sorted(set(rows["linked"])))}
     groups = GramTrie(sets).link(rows["linked"].map(number).to_numpy())
     names = np.array(sorted(number))
-    return pd.DataFrame({"component": rows["component"], "block": rows["block"], "doc_id": rows["doc_id"],
-                         "linked": names[groups]})
+    return pd.DataFrame({"doc_id": rows["doc_id"], "linked": names[groups]})
 
 
 def _met(rows: pd.DataFrame) -> pd.DataFrame:
@@ -258,9 +257,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Equal sets are joined first and go on as one.  Candidate groups are cut
     into blocks.  Each block, with the group's smallest document in all of
-    them, is joined through its prefix tree; sets that do not reach that
-    document then meet every block.  Links between the components found so far
-    are then looked for by the sets' rarest grams.
+    them, is joined through its prefix tree.  Links between the components
+    found so far, also those across blocks, are then looked for by the sets'
+    rarest grams.
     """
     measured = materialize(docs.select("doc_id", "text").mapInArrow(
         _heads, docs.select("doc_id").schema.add("n_shingles", "long").add("set_a", "long").add("set_b", "long")
@@ -281,14 +280,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     columns = ["component", "doc_id", "grams", "linked", "pivot", "block"]
     placed = whole.withColumn("linked", F.col("doc_id")).withColumn("pivot", pivot)
     first = placed.where(~pivot).withColumn("block", home).union(placed.where(pivot).select("*", every.alias("block")))
-    schema = "component long, block long, doc_id long, linked long"
-    found = materialize(first.select(*columns).groupBy("component", "block").applyInPandas(_linked, schema), "links")
-    large = placed.where("blocks > 1").drop("linked").join(found.drop("block", "component").distinct(), "doc_id")
-    apart = large.where(F.col("linked") != F.col("component")).select("*", every.alias("block"))
-    again = (large.withColumn("block", home).select(*columns).union(apart.select(*columns))
-             .groupBy("component", "block").applyInPandas(_linked, schema))
-    links = found.union(again).select(F.col("doc_id").alias("a"), F.col("linked").alias("b"))
-    reached = connected_components(links)
+    found = first.select(*columns).groupBy("component", "block").applyInPandas(_linked, "doc_id long, linked long")
+    reached = connected_components(found.select(F.col("doc_id").alias("a"), F.col("linked").alias("b")))
     joined = connected_components(_links_between(docs, paths, reached)).select(
         F.col("node").alias("part"), F.col("component").alias("whole"))
     classes = (sets.join(reached, sets.doc_id == reached.node, "left")

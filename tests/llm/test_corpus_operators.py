@@ -100,6 +100,25 @@ def test_short_near_duplicates_are_found_among_others_with_the_same_words(spark)
     assert len({g for _, g in want.values()}) == len(texts) - len(pairs)
 
 
+def test_no_task_holds_all_documents_of_a_template(spark, monkeypatch):
+    draw = random.Random(6)
+    new = lambda n: ["".join(draw.choices(string.ascii_lowercase, k=8)) for _ in range(n)]
+    template = new(40)
+    texts = [template + new(14) for _ in range(300)]
+    texts += [words + new(1) for words in texts[100:110]]
+    texts = {i: " ".join(words) for i, words in enumerate(texts)}
+    linked = gram_join._linked
+
+    def bounded(rows):
+        assert len(rows) < 100
+        return linked(rows)
+
+    monkeypatch.setattr(gram_join, "BLOCK_SETS", 40)
+    monkeypatch.setattr(gram_join, "_linked", bounded)
+    found = gram_join.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_of_all_pairs(texts)
+
+
 def test_pieces_hold_every_id_once_without_gaps(docs, texts, tokenizer):
     pieces = packing.pack_documents(docs, tokenizer, window=64).toPandas()
     encode = packing.WordIds(tokenizer).tokenizer.encode
