@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrecon.llm import gram_join, lattice_lm, line_dedup, line_quality, mixing, packing, simhash, suffix_dedup, topk, toxicity
+from payrecon.llm import collocations, gram_join, lattice_lm, line_dedup, line_quality, merkle, mixing, packing, radix_dedup
+from payrecon.llm import simhash, suffix_dedup, topk, toxicity
 from payrecon.llm.neighbours import with_next
 from payrecon.llm.scratch import materialize
 
@@ -118,3 +120,33 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: the bytes in passages that an earlier document holds, and a digest of the others."""
     return suffix_dedup.remove_repeated_passages(table(spark, sf_dir, "documents"), digest_only=True)
+
+
+def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of texts that are equal but for white space, and whether it stays."""
+    return radix_dedup.mark_duplicates(table(spark, sf_dir, "documents"))
+
+
+def frequent_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that hold together most."""
+    return collocations.mine_phrases(table(spark, sf_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place under one digest of the whole table, with the proof checked.
+
+    For a third of the documents the proof is checked against a text whose
+    letters A-Z have been made small, so that those with such letters must fail.
+    """
+    docs = table(spark, sf_dir, "documents")
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.lit(False))
+    text = F.when(tampered, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    of = lambda text: merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    manifest = merkle.build_manifest(docs.select(
+        "doc_id", F.coalesce(F.concat(F.lit("="), "lang"), F.lit("-")).alias("tree"),
+        of(F.col("text")).alias("digest"), F.when(tampered, of(text)).alias("claimed")), ["doc_id"])
+    path, claimed = F.col("path"), F.coalesce("claimed", "digest")
+    return (merkle.prove(manifest)
+            .select("doc_id", F.col("digest").alias("leaf"), "subroot", F.lit(manifest.root).alias("root"),
+                    merkle.path_digest(path).alias("proof_sha256"), merkle.folded(path, claimed).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
