@@ -5,6 +5,7 @@ from payrecon.functions.text import (
     date_from_text,
     flow_of,
     json_long,
+    strict_object,
     timestamp_from_text,
     utf8_text,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "date_from_text",
     "flow_of",
     "json_long",
+    "strict_object",
     "timestamp_from_text",
     "utf8_text",
 ]

@@ -22,6 +22,12 @@ ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+# One flat JSON object, without quotes or signs that a lenient parser would let pass.
+PLAIN_OBJECT_PATTERN = r"^\s*\{[^{}'\x00-\x1F]*\}\s*\z"
+# A value that starts like a number with more digits than a double keeps.
+LONG_NUMBER_PATTERN = r":\s*-?[0-9.]{16}"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -66,3 +72,20 @@ def flow_of(flow_name: str | Column) -> Column:
 def json_long(json_text: str | Column, path: str) -> Column:
     """An integer at a JSON path, NULL when absent or not an integer."""
     return F.get_json_object(_col(json_text), path).try_cast("bigint")
+
+
+def strict_object(json_text: str | Column) -> Column:
+    """The text of a JSON object that ``json_tuple`` reads without mistakes, empty for any other text or NULL.
+
+    ``json_tuple`` accepts single quotes and text after the closing brace, and
+    rounds numbers to doubles.  Objects that could be affected are parsed
+    strictly and rewritten with every value as text; a field given twice makes
+    them invalid.  All others pass as they are.  The result is never NULL, for
+    which ``json_tuple`` may repeat the values of the row before.
+    """
+    s = _col(json_text)
+    is_plain = s.rlike(PLAIN_OBJECT_PATTERN) & ~s.rlike(LONG_NUMBER_PATTERN)
+    # Inside an array, anything after the object is an error or a second element.
+    found = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), s, F.lit("]"))), "$", "array<map<string,string>>")
+    rewritten = F.when(F.size(found) == 1, F.to_json(F.get(found, F.lit(0))))
+    return F.coalesce(F.when(is_plain, s).otherwise(rewritten), F.lit(""))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Arrival order of payment messages and of settlement lines.
-PAYMENT_ARRIVAL = ("timestamp", "partition", "offset")
+PAYMENT_ARRIVAL = ("timestamp", "partition", "offset", "topic")
 SETTLEMENT_ARRIVAL = ("source_file", "line_no")
 
 
@@ -39,7 +39,11 @@ def first_arrival(df: DataFrame, key: str, order: Sequence[str], ties_by_hash: b
 
 
 def dedup_payments(standardized: DataFrame) -> DataFrame:
-    """Keep the first message per ``txn_id`` by timestamp, then partition, then offset."""
+    """Keep the first message per ``txn_id`` by timestamp, then partition, offset and topic.
+
+    These four name one message, so ties are copies of it and the survivor does
+    not depend on the columns that ``standardized`` carries.
+    """
     return first_arrival(standardized, "txn_id", PAYMENT_ARRIVAL, ties_by_hash=True)
 
 

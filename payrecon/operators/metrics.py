@@ -197,6 +197,31 @@ def stream_run_metrics(progress: DataFrame) -> DataFrame:
                           ratio(c("settlement_silver_rejected_count"), c("settlement_bronze_count")))
 
 
+def stream_backfill(progress: DataFrame) -> DataFrame:
+    """What the progress records of past job runs tell about the metrics of those runs.
+
+    Counts are those of ``stream_run_metrics``.  Rejected payments are the rows
+    that the quarantine query wrote, unknown if any of its batches does not say.
+    A layer's duration runs from its first to its last record.
+    """
+    c = F.col
+    records = unique_progress(progress)
+    written, rejected = c("sink.num_output_rows"), c("name") == "quarantine_query"
+    in_bronze = F.coalesce(c("name").isin("transactions_bronze", "bronze_s3_unload"), F.lit(False))
+    seconds = lambda layer: ((F.unix_micros(F.max(F.when(layer, c("timestamp"))))
+                              - F.unix_micros(F.min(F.when(layer, c("timestamp"))))) / 1e6)
+    more = records.groupBy(c("job_run_id").alias("run_id")).agg(
+        F.when(F.count_if(rejected & F.coalesce(written < 0, F.lit(True))) == 0,
+               F.coalesce(F.sum(F.when(rejected, written)), F.lit(0))).alias("txn_silver_reject_count"),
+        seconds(in_bronze).alias("bronze_duration"), seconds(~in_bronze).alias("silver_duration"))
+    counts = stream_run_metrics(progress).select("run_id", "run_date", "txn_bronze_count", "settlement_bronze_count",
+                                                 "txn_silver_count", "settlement_silver_count")
+    rate = c("txn_silver_reject_count") / F.nullif("txn_bronze_count", F.lit(0))
+    return counts.join(more, "run_id").withColumns({
+        "txn_rejection_rate": F.when(c("txn_bronze_count") == 0, 0.0).otherwise(rate),
+        "total_duration": F.coalesce(c("bronze_duration") + c("silver_duration"), "bronze_duration", "silver_duration")})
+
+
 def late_drop_counts(progress: DataFrame) -> DataFrame:
     """Per job run and stateful query: rows dropped behind the watermark, batches, last watermark."""
     c = F.col

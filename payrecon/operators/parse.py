@@ -12,14 +12,16 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrecon.functions import decimal_from_text, timestamp_from_text, utf8_text
+from payrecon.functions import decimal_from_text, strict_object, timestamp_from_text, utf8_text
 from payrecon.schemas import PAYMENT_FIELDS
 
 ENVELOPE_TAIL = ["topic", "partition", "offset", "timestamp", "timestampType"]
 
 
-def time_literal(as_of: datetime | None) -> Column:
-    """A processing-time column: the given instant, or the clock when None."""
+def time_literal(as_of: datetime | Column | None) -> Column:
+    """A processing-time column: the given instant or column, or the clock when None."""
+    if isinstance(as_of, Column):
+        return as_of
     return F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
 
 
@@ -54,7 +56,7 @@ def inflate_payload(decoded: DataFrame) -> DataFrame:
     """
     extra = [c for c in decoded.columns if c not in {"key", "value", *ENVELOPE_TAIL}]
     return decoded.select(
-        F.json_tuple(F.col("value"), *PAYMENT_FIELDS).alias(*PAYMENT_FIELDS),
+        F.json_tuple(strict_object("value"), *PAYMENT_FIELDS).alias(*PAYMENT_FIELDS),
         "key",
         *ENVELOPE_TAIL,
         *extra,

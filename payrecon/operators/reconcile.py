@@ -81,7 +81,16 @@ def _due() -> Column:
     return F.date_add(F.col("initiated_timestamp"), 1)
 
 
-def elapsed_outcome(as_of: datetime | None = None) -> Column:
+def ageing_days(initiated: Column) -> list[Column]:
+    """The days whose closing midnight is the first to age an unsettled payment differently.
+
+    At the end of the day it was initiated a payment is past its settlement
+    deadline, and at the end of the next it is stale.
+    """
+    return [F.to_date(initiated), F.date_add(initiated, 1)]
+
+
+def elapsed_outcome(as_of: datetime | Column | None = None) -> Column:
     """Outcome with ageing by elapsed time: a payment is stale 24 hours after initiation."""
     now = time_literal(as_of)
     aged = F.col("initiated_timestamp") < now - F.expr("INTERVAL 1 DAY")
@@ -101,7 +110,7 @@ def flag_exceptions(df: DataFrame) -> DataFrame:
     return df.withColumn("flag", F.when(F.col("reconciliation").contains("RECONCILED"), 0).otherwise(1))
 
 
-def classify_elapsed(joined: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def classify_elapsed(joined: DataFrame, as_of: datetime | Column | None = None) -> DataFrame:
     """Reconciliation outcome (elapsed-time ageing) and flag for each joined record."""
     return flag_exceptions(joined.withColumn("reconciliation", elapsed_outcome(as_of)))
 

@@ -269,3 +269,51 @@ def exception_aging(reconciled: DataFrame, as_of: datetime | None = None) -> Dat
     return (work.withColumn("age_bucket", bucket).groupBy("reconciliation", "age_bucket").agg(
         F.count(F.lit(1)).alias("records"), F.sum("amount").alias("amount"),
         F.max("age_hours").alias("oldest_hours")))
+
+
+# Pairs of one reference number that a task may make.
+PAIRS_IN_A_TASK = 100_000
+
+
+def recovered_pairs(reconciled: DataFrame, pairs_in_a_task: int = PAIRS_IN_A_TASK) -> DataFrame:
+    """Unsettled payments beside the orphan settlements that carry the same reference number.
+
+    A reference number may be on several rows of either side.  All their pairs
+    are returned, marked ``ambiguous`` unless each row is in one pair only.  Where
+    that makes many pairs, the payments are dealt into shares and each share
+    meets all the settlements, so that one number may take many tasks.
+    """
+    c = F.col
+    unsettled = reconciled.where("settlement_txn_id is null and upi_trans_rrn is not null").select(
+        "upi_txn_id", c("upi_trans_rrn").alias("rrn"), "reconciliation", "upi_trans_amount")
+    orphans = reconciled.where("reconciliation = 'ORPHAN RECORD' and settlement_rrn is not null").select(
+        "settlement_txn_id", c("settlement_rrn").alias("rrn"), "settlement_status", "settlement_amount")
+    shared = (unsettled.groupBy("rrn").agg(F.count("*").alias("payments"))
+              .join(orphans.groupBy("rrn").agg(F.count("*").alias("settlements")), "rrn")
+              .select("rrn", ((c("payments") > 1) | (c("settlements") > 1)).alias("ambiguous"),
+                      F.least(c("payments"), F.floor(c("payments") * c("settlements") / pairs_in_a_task) + 1)
+                      .cast("int").alias("shares")))
+    dealt = unsettled.join(shared, "rrn").withColumn("share", F.pmod(F.hash("upi_txn_id"), "shares"))
+    repeated = orphans.join(shared.select("rrn", "shares"), "rrn").withColumn(
+        "share", F.explode(F.sequence(F.lit(0), c("shares") - 1))).drop("shares")
+    return dealt.join(repeated, ["rrn", "share"]).select(
+        "upi_txn_id", "settlement_txn_id", "rrn", "reconciliation", "settlement_status", "upi_trans_amount",
+        "settlement_amount", (c("settlement_amount") - c("upi_trans_amount")).cast("decimal(11,2)").alias("amount_diff"),
+        "ambiguous")
+
+
+def bank_positions(reconciled: DataFrame) -> DataFrame:
+    """Per settlement date and bank: settled payments it takes part in, money paid, received and owed net.
+
+    A payment between two accounts of one bank counts once and leaves its net position as it is.
+    """
+    c = F.col
+    amount, none = c("settlement_amount"), F.lit(0).cast("decimal(10,2)")
+    entry = lambda bank, paid, received: F.struct(c(bank).alias("bank"), paid.alias("paid"), received.alias("received"))
+    entries = F.when(c("payer_bank").eqNullSafe(c("payee_bank")), F.array(entry("payer_bank", amount, amount))).otherwise(
+        F.array(entry("payer_bank", amount, none), entry("payee_bank", none, amount)))
+    return (reconciled.where("upi_txn_id is not null and settlement_status = 'SETTLED'")
+            .select("settlement_date", F.inline(entries)).groupBy("settlement_date", "bank")
+            .agg(F.count("*").alias("payments"), F.sum("paid").cast("decimal(20,2)").alias("paid"),
+                 F.sum("received").cast("decimal(20,2)").alias("received"))
+            .withColumn("net_position", (c("received") - c("paid")).cast("decimal(21,2)")))

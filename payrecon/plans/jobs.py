@@ -21,13 +21,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrecon.operators import anomaly, metrics, parse, quality, reports
+from payrecon.operators import anomaly, history, metrics, parse, quality, reports
 from payrecon.operators.reconcile import MATCH_COLUMNS, RECONCILED_COLUMNS
 from payrecon.plans import batch
 from payrecon.schemas import PAYMENT_FIELDS, RUN_METRICS_SCHEMA, SETTLEMENT_FIELDS
 from payrecon.sources import tables
 from payrecon.sources.files import export_csv, read_csv_folder
 from payrecon.sources.topic import encode_keyed_json, read_message_files
+from payrecon.sources.upsert import fill_columns, upsert_columns
 
 DEFAULT_AS_OF = datetime(2024, 3, 30, 12, 0, 0, tzinfo=timezone.utc)
 DEFAULT_RUN_ID = "run-0001"
@@ -359,6 +360,27 @@ def settlement_correction_losses(spark: SparkSession, tables_dir: str, time_zone
     return reports.settlement_correction_losses(_settlements(spark, tables_dir).valid)
 
 
+def payment_status_history(spark: SparkSession, tables_dir: str, time_zone: str = "UTC") -> DataFrame:
+    """Every period of one status of each payment, with its bounds and number of messages."""
+    _start(spark, time_zone)
+    return history.status_periods(_payments(spark, tables_dir, None).standardized)
+
+
+def recover_unmatched_pairs(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                            time_zone: str = "UTC") -> DataFrame:
+    """Unsettled payments with the orphan settlements that carry their reference number under another id."""
+    _start(spark, time_zone)
+    unmatched = _reconciled(spark, tables_dir, as_of, also=["rrn"]).where("upi_txn_id is null or settlement_txn_id is null")
+    return reports.recovered_pairs(stored(unmatched.select(*RECONCILED_COLUMNS), "unmatched"))
+
+
+def bank_net_positions(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                       time_zone: str = "UTC") -> DataFrame:
+    """Per settlement date and bank: money paid, received and owed net for settled payments."""
+    _start(spark, time_zone)
+    return reports.bank_positions(_reconciled(spark, tables_dir, as_of, also=["payer_bank", "payee_bank"]))
+
+
 def duplicate_message_report(spark: SparkSession, tables_dir: str, time_zone: str = "UTC") -> DataFrame:
     """Transaction ids delivered in more than one message, with repeats, statuses and span."""
     _start(spark, time_zone)
@@ -427,21 +449,19 @@ def assign_messages_to_runs(spark: SparkSession, tables_dir: str, time_zone: str
     return metrics.assign_to_runs(_messages(spark, tables_dir), windows)
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once and read back, for results that are used more than once."""
     path = f"{tables.new_workspace(df.sparkSession, name)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def _apply_run_updates(spark: SparkSession, path: str, updates: DataFrame) -> DataFrame:
+def apply_run_updates(spark: SparkSession, path: str, updates: DataFrame) -> DataFrame:
     """Upsert run-metric updates into the versioned table at ``path`` and return the new version.
 
     Matched runs get the update's metric columns; ``pipeline_id`` and
     ``run_date`` are set only when a run is inserted.
     """
-    from payrecon.sources.upsert import upsert_columns
-
     metric_cols = [c for c in updates.columns if c not in ("run_id", "pipeline_id", "run_date")]
     merged = upsert_columns(tables.read_table(spark, path), updates, "run_id", metric_cols,
                             insert_only=[c for c in ("pipeline_id", "run_date") if c in updates.columns])
@@ -457,10 +477,10 @@ def record_run_metrics(spark: SparkSession, tables_dir: str, tables_root: str |
     the upserted runs with the columns this job sets.
     """
     _start(spark, time_zone)
-    updates = _stored(metrics.run_metrics_from_events(_events(spark, tables_dir)), "run-updates")
+    updates = stored(metrics.run_metrics_from_events(_events(spark, tables_dir)), "run-updates")
     path = f"{tables_root or tables.new_workspace(spark, 'run-metrics')}/run_metrics"
     tables.create_once(spark.createDataFrame([], RUN_METRICS_SCHEMA), path)
-    table = _apply_run_updates(spark, path, updates)
+    table = apply_run_updates(spark, path, updates)
     return table.join(updates.select("run_id"), "run_id", "left_semi").select(*updates.columns)
 
 
@@ -471,10 +491,10 @@ def upsert_run_metrics(spark: SparkSession, tables_dir: str, tables_root: str |
     The stored table starts as a copy of the given run metrics history.
     """
     _start(spark, time_zone)
-    updates = _stored(metrics.run_metrics_from_events(_events(spark, tables_dir)), "run-updates")
+    updates = stored(metrics.run_metrics_from_events(_events(spark, tables_dir)), "run-updates")
     path = f"{tables_root or tables.new_workspace(spark, 'run-metrics')}/run_metrics"
     tables.create_once(_run_metrics(spark, tables_dir).select(*RUN_METRICS_SCHEMA.fieldNames()), path)
-    return _apply_run_updates(spark, path, updates)
+    return apply_run_updates(spark, path, updates)
 
 
 def stream_row_counts(spark: SparkSession, tables_dir: str, time_zone: str = "UTC") -> DataFrame:
@@ -487,13 +507,27 @@ def record_stream_run_metrics(spark: SparkSession, tables_dir: str, tables_root:
                               time_zone: str = "UTC") -> DataFrame:
     """Run counts of the streaming-query pipeline from its progress records, upserted by run id."""
     _start(spark, time_zone)
-    updates = _stored(metrics.stream_run_metrics(_progress(spark, tables_dir)), "run-updates")
+    updates = stored(metrics.stream_run_metrics(_progress(spark, tables_dir)), "run-updates")
     path = f"{tables_root or tables.new_workspace(spark, 'stream-run-metrics')}/run_metrics"
     tables.create_once(spark.createDataFrame([], updates.schema), path)
-    table = _apply_run_updates(spark, path, updates)
+    table = apply_run_updates(spark, path, updates)
     return table.join(updates.select("run_id"), "run_id", "left_semi").select(*updates.columns)
 
 
+def run_metric_backfill(spark: SparkSession, tables_dir: str, tables_root: str | None = None,
+                        time_zone: str = "UTC") -> DataFrame:
+    """The run metrics table with its gaps filled, and missing runs added, from stored streaming progress.
+
+    The stored table starts as a copy of the given run metrics history.
+    """
+    _start(spark, time_zone)
+    path = f"{tables_root or tables.lasting_workspace(spark, tables_dir, 'metric-backfill')}/run_metrics"
+    tables.create_once(_run_metrics(spark, tables_dir).select(*RUN_METRICS_SCHEMA.fieldNames()), path)
+    found = metrics.stream_backfill(_progress(spark, tables_dir)).withColumn("pipeline_id", F.lit("stream-backfill"))
+    tables.replace_table(fill_columns(tables.read_table(spark, path), found, "run_id"), path)
+    return tables.read_table(spark, path)
+
+
 def late_drop_counts(spark: SparkSession, tables_dir: str, time_zone: str = "UTC") -> DataFrame:
     """Per job run and stateful query: rows discarded behind the watermark."""
     _start(spark, time_zone)

@@ -11,6 +11,7 @@ leaves the table half replaced.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -80,6 +81,11 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     return f"{workspace_root(spark)}/payrecon/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_workspace(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """The folder in which ``job`` keeps its tables from call to call, one for each folder of input tables."""
+    return f"{workspace_root(spark)}/payrecon/{job}-of-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

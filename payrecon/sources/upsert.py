@@ -42,3 +42,15 @@ def upsert_columns(target: DataFrame, updates: DataFrame, key: str, columns: Seq
         else:
             out.append(c(name))
     return joined.select(*out)
+
+
+def fill_columns(target: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """Fill NULLs of ``target`` from ``found`` on ``key`` and insert the rows that it lacks.
+
+    Values already there stay, as do columns that ``found`` does not have.  The
+    result has the target's schema; filling twice from the same rows changes nothing.
+    """
+    given = found.select(key, *[F.col(x).alias(f"_f_{x}") for x in found.columns if x != key])
+    filled = lambda name: F.coalesce(F.col(name), F.col(f"_f_{name}")) if name != key and name in found.columns else F.col(name)
+    return target.join(given, key, "full_outer").select(
+        *[filled(field.name).cast(field.dataType).alias(field.name) for field in target.schema.fields])

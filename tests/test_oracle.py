@@ -2,7 +2,8 @@
 
 import pytest
 
-from payrecon.plans import jobs
+from payrecon.plans import daily, jobs
+from payrecon.plans import daily_sql as D
 from payrecon.plans import oracle_sql as O
 from tests.compare import compare, duck
 
@@ -62,6 +63,25 @@ CASES = {
 JSON_COLUMNS = {"rescue_settlement_fields": ("_rescued_data",), "quarantine_settlements": ("_rescued_data",)}
 
 
+NEWER = {
+    jobs.payment_status_history: D.STATUS_PERIODS_SQL,
+    jobs.recover_unmatched_pairs: D.RECOVERED_PAIRS_SQL,
+    jobs.bank_net_positions: D.BANK_POSITIONS_SQL,
+    jobs.run_metric_backfill: D.METRIC_BACKFILL_SQL,
+    daily.record_daily_run_metrics: D.DAILY_RUN_METRICS_SQL,
+    daily.reconciliation_rollforward: D.OUTCOME_TRANSITIONS_SQL,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job", NEWER, ids=lambda job: job.__name__)
+def test_history_and_daily_jobs_match_sql(spark, data_dir, folder, job):
+    for _ in range(2):
+        # The second call finds the tables of the first and must change nothing.
+        ok, message = compare(job(spark, f"{data_dir}/{folder}"), duck(f"{data_dir}/{folder}"), NEWER[job])
+        assert ok, message
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql(spark, data_dir, folder, name):

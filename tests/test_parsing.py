@@ -94,3 +94,15 @@ def test_a_final_line_break_makes_text_invalid(spark):
     assert spark.range(1).where(F.lit("2024-01-30\n").rlike(patterns.DATE_PATTERN)).count() == 0
     assert spark.range(1).where(F.lit("2024-01-30T10:00:00Z\n").rlike(patterns.TIMESTAMP_PATTERN)).count() == 0
     assert row.number is None
+
+
+@pytest.mark.parametrize("text,amount", [
+    ("{'amount': 1}", None), ('{"amount": 1} x', None), ('{"amount": 1}}', None), ('{"amount": 1}, null', None),
+    ('{"amount": 1} {"amount": 2}', None), ('[{"amount": 1}]', None), ('{"amount": 1', None), ("", None), (None, None),
+    ('{"amount": 0.12345678901234567890}', "0.1234567890123456789"), ('{"amount": 12345678901234567890}', "12345678901234567890"),
+    ('{"amount": "a\'b", "more": {"x": [1, "}"]}}', "a'b"), ('{"amount": null}', None), (' {"amount": 5}\n', "5"),
+])
+def test_payloads_are_parsed_strictly_and_numbers_keep_their_value(spark, text, amount):
+    # A valid payload comes first, as a row must not take over the values of the one before.
+    rows = parse.parse_payments(messages(spark, [payload(amount=77), text]).coalesce(1)).orderBy("offset").collect()
+    assert [r.amount for r in rows] == ["77", amount]
