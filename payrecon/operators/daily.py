@@ -35,18 +35,27 @@ def file_day() -> Column:
     return F.coalesce(F.get(F.array_compact(dates), F.lit(0)), F.lit(UNDATED).cast("date"))
 
 
-def run_calendar(messages: DataFrame, settlement_rows: DataFrame) -> DataFrame:
+def run_days(messages: DataFrame, settlement_rows: DataFrame) -> DataFrame:
+    """The days on which anything arrived, as ``run_day``."""
+    return messages.select(message_day().alias("run_day")).union(settlement_rows.select(file_day())).distinct()
+
+
+def run_calendar(days: DataFrame) -> DataFrame:
     """For every day from the first run to the last, the run that sees it: ``day, run_no, run_day``.
 
     ``run_no`` counts the runs from 1.  The table has one row per calendar day, whatever the input holds.
     """
-    days = messages.select(message_day().alias("run_day")).union(settlement_rows.select(file_day())).distinct()
     in_order = Window.orderBy("run_day")
     since = F.coalesce(F.date_add(F.lag("run_day").over(in_order), 1), F.col("run_day"))
     return (days.withColumns({"run_no": F.row_number().over(in_order), "since": since})
             .select("run_day", "run_no", F.explode(F.sequence("since", "run_day")).alias("day")))
 
 
+def settlement_line() -> Column:
+    """A settlement line as one value; the smallest of an id is the one that deduplication keeps."""
+    return F.struct(*SETTLEMENT_ARRIVAL, *[x for x in SETTLEMENT_SIDE if x != "txn_id"], "txn_id")
+
+
 def _versions(lines: Column) -> Column:
     """Of an id's best settlement line per day, those that were the best of all until then, oldest first."""
     is_first = lambda kept, line: F.coalesce(line["line"] < F.try_element_at(kept, F.lit(-1))["line"], F.lit(True))
@@ -62,12 +71,12 @@ def record_states(payments: DataFrame, settlements: DataFrame, calendar: DataFra
     bring a settlement line that comes before the one kept so far, by file name;
     from then on it is the record's settlement.  Returns the reconciled columns
     with ``txn_id``, ``run_no``, ``run_day``, ``until`` (the next state's
-    ``run_no``, null for the last) and ``previous_outcome``, null for the first.
+    ``run_no``, null for the last), ``previous_outcome``, null for the first,
+    and ``is_changed``, whether any reconciled column differs from the state before.
     """
     c = F.col
     paid = payments.select("txn_id", F.struct("day", *PAYMENT_SIDE).alias("payment"))
-    line = F.struct(*SETTLEMENT_ARRIVAL, *[x for x in SETTLEMENT_SIDE if x != "txn_id"], "txn_id")
-    lines = (settlements.groupBy("txn_id", "day").agg(F.min(line).alias("line"))
+    lines = (settlements.groupBy("txn_id", "day").agg(F.min(settlement_line()).alias("line"))
              .select("txn_id", F.struct("day", "line").alias("settlement")))
     records = (paid.unionByName(lines, allowMissingColumns=True).groupBy("txn_id")
                .agg(F.first("payment", ignorenulls=True).alias("payment"), F.collect_list("settlement").alias("lines"))
@@ -84,8 +93,10 @@ def record_states(payments: DataFrame, settlements: DataFrame, calendar: DataFra
         *[c("settled")[x].alias(SETTLEMENT_RENAMES.get(x, x)) for x in SETTLEMENT_SIDE])
     states = classify_elapsed(states, F.date_add("run_day", 1).cast("timestamp"))
     by_run = Window.partitionBy("txn_id").orderBy("run_no")
+    whole = F.struct(*RECONCILED_COLUMNS)
     return states.select("txn_id", "run_no", "run_day", F.lead("run_no").over(by_run).alias("until"),
-                         F.lag("reconciliation").over(by_run).alias("previous_outcome"), *RECONCILED_COLUMNS)
+                         F.lag("reconciliation").over(by_run).alias("previous_outcome"),
+                         (~whole.eqNullSafe(F.lag(whole).over(by_run))).alias("is_changed"), *RECONCILED_COLUMNS)
 
 
 def run_id() -> Column:
@@ -136,6 +147,17 @@ def daily_run_metrics(arrivals: DataFrame, states: DataFrame) -> DataFrame:
         "gold_count", *outcomes, ratio(sum(map(c, outcomes), F.lit(0)), c("gold_count")).alias("discrepancy_rate"))
 
 
+def outcomes_by_run(records: DataFrame, days: DataFrame) -> DataFrame:
+    """Per run, how the reconciled ``records`` that it brought in (by their ``day``) have ended up."""
+    c = F.col
+    kinds = {"gold_discrep_unsettled_success_count": "DISCREPANCY UNSETTLED SUCCESS",
+             "gold_discrep_stale_pending_count": "DISCREPANCY STALE PENDING", "orphan_record_count": "ORPHAN RECORD"}
+    counts = records.groupBy(c("day").alias("run_day")).agg(
+        F.count("*").alias("run_gold_count"), *[F.count_if(c("reconciliation") == x).alias(name) for name, x in kinds.items()])
+    return days.join(counts, "run_day", "left").fillna(0).select(
+        run_id(), "run_gold_count", *kinds, ratio(sum(map(c, kinds), F.lit(0)), c("run_gold_count")).alias("discrepancy_rate"))
+
+
 def outcome_transitions(states: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per run, the records and money that went from each outcome to each other one, or stayed.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrecon.operators.dedup import PAYMENT_ARRIVAL, SETTLEMENT_ARRIVAL
@@ -317,3 +317,27 @@ def bank_positions(reconciled: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("payments"), F.sum("paid").cast("decimal(20,2)").alias("paid"),
                  F.sum("received").cast("decimal(20,2)").alias("received"))
             .withColumn("net_position", (c("received") - c("paid")).cast("decimal(21,2)")))
+
+
+def payee_statements(reconciled: DataFrame, slice_seconds: int = 3600) -> DataFrame:
+    """Each payee's settled payments in order of settlement, with the running balance.
+
+    Entries are numbered and summed within time slices, and the slices' totals
+    are then added up per payee, so a payee with a large share of all payments
+    is dealt over many tasks.
+    """
+    c = F.col
+    entries = reconciled.where("upi_txn_id is not null and settlement_status = 'SETTLED'").select(
+        "payee_vpa", c("upi_txn_id").alias("txn_id"), "settled_timestamp", c("settlement_amount").alias("amount"),
+        F.floor(F.unix_seconds("settled_timestamp") / slice_seconds).alias("slice"))
+    keys = ["payee_vpa", "slice"]
+    so_far = Window.partitionBy(*keys).orderBy("settled_timestamp", "txn_id").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("payee_vpa").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    none = F.lit(0).cast("decimal(20,2)")
+    before = entries.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("amount").alias("total")).select(
+        c("payee_vpa").alias("payee"), c("slice").alias("part"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("entries_before"),
+        F.coalesce(F.sum("total").over(earlier), none).alias("balance_before"))
+    numbered = entries.withColumns({"nth": F.row_number().over(so_far), "sum": F.sum("amount").over(so_far)})
+    return numbered.join(before, c("payee_vpa").eqNullSafe(c("payee")) & (c("slice") == c("part"))).select(
+        "payee_vpa", (c("entries_before") + c("nth")).cast("long").alias("entry"), "txn_id", "settled_timestamp", "amount",
+        (c("balance_before") + c("sum")).cast("decimal(20,2)").alias("balance"))

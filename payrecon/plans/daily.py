@@ -8,8 +8,10 @@ worked out at once.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payrecon.operators import daily, parse, quality
 from payrecon.operators.dedup import dedup_settlements
@@ -38,7 +40,7 @@ def replay(spark: SparkSession, tables_dir: str, time_zone: str = "UTC") -> Repl
     silver = batch.payment_tables(messages, silver_columns=daily.PAYMENT_SIDE).silver
     silver = silver.withColumn("day", daily.message_day()).select("day", *daily.PAYMENT_SIDE)
     typed = quality.rescue_settlement_fields(rows).withColumn("day", daily.file_day())
-    return Replay(jobs.stored(daily.run_calendar(messages, rows), "run-calendar"), typed, quality.valid_settlements(typed),
+    return Replay(jobs.stored(daily.run_calendar(daily.run_days(messages, rows)), "run-calendar"), typed, quality.valid_settlements(typed),
                   jobs.stored(silver, "payments-by-day"))
 
 
@@ -63,3 +65,18 @@ def reconciliation_rollforward(spark: SparkSession, tables_dir: str, time_zone:
     """Per daily run: records and money that moved between reconciliation outcomes, or stayed."""
     runs = replay(spark, tables_dir, time_zone)
     return daily.outcome_transitions(jobs.stored(runs.states(), "record-states"), runs.calendar)
+
+
+def outcomes_by_ingesting_run(spark: SparkSession, tables_dir: str, as_of: datetime = jobs.DEFAULT_AS_OF,
+                              time_zone: str = "UTC") -> DataFrame:
+    """Per daily run, how the records that it brought in have ended up by ``as_of``.
+
+    A record belongs to the run in which its payment arrived or, without a payment, its settlement.
+    """
+    spark.conf.set("spark.sql.session.timeZone", time_zone)
+    messages = tables.input_table(spark, tables_dir, "payment_messages")
+    rows = tables.input_table(spark, tables_dir, "settlement_rows")
+    payments = batch.payment_tables(messages, as_of, silver_columns=jobs.OUTCOME_INPUTS).silver
+    records = batch.reconciled(payments.withColumn("payment_day", daily.message_day()),
+                               batch.settlement_tables(rows).silver.withColumn("file_day", daily.file_day()), as_of)
+    return daily.outcomes_by_run(records.withColumn("day", F.coalesce("payment_day", "file_day")), daily.run_days(messages, rows))

@@ -116,6 +116,12 @@ SELECT settlement_date, bank, count(DISTINCT upi_txn_id) AS payments, sum(paid)
        sum(received) - sum(paid) AS net_position
 FROM e GROUP BY settlement_date, bank"""
 
+PAYEE_STATEMENTS_SQL = f"""WITH {RECONCILE_CTES}
+SELECT payee_vpa, row_number() OVER w AS entry, upi_txn_id AS txn_id, settled_timestamp, settlement_amount AS amount,
+       sum(settlement_amount) OVER (w ROWS UNBOUNDED PRECEDING) AS balance
+FROM rec WHERE upi_txn_id IS NOT NULL AND settlement_status = 'SETTLED'
+WINDOW w AS (PARTITION BY payee_vpa ORDER BY settled_timestamp, upi_txn_id)"""
+
 _FILLED = ["run_date", "txn_bronze_count", "settlement_bronze_count", "txn_silver_count", "settlement_silver_count",
            "txn_silver_reject_count", "txn_rejection_rate", "bronze_duration", "silver_duration", "total_duration"]
 METRIC_BACKFILL_SQL = f"""WITH counts AS ({STREAM_RUN_METRICS_SQL}), {PROGRESS_CTES},

@@ -381,6 +381,13 @@ def bank_net_positions(spark: SparkSession, tables_dir: str, as_of: datetime = D
     return reports.bank_positions(_reconciled(spark, tables_dir, as_of, also=["payer_bank", "payee_bank"]))
 
 
+def payee_settlement_statements(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                                time_zone: str = "UTC") -> DataFrame:
+    """Every payee's settled payments in order of settlement, with the balance after each."""
+    _start(spark, time_zone)
+    return reports.payee_statements(_reconciled(spark, tables_dir, as_of, also=["payee_vpa"]))
+
+
 def duplicate_message_report(spark: SparkSession, tables_dir: str, time_zone: str = "UTC") -> DataFrame:
     """Transaction ids delivered in more than one message, with repeats, statuses and span."""
     _start(spark, time_zone)

@@ -67,6 +67,7 @@ NEWER = {
     jobs.payment_status_history: D.STATUS_PERIODS_SQL,
     jobs.recover_unmatched_pairs: D.RECOVERED_PAIRS_SQL,
     jobs.bank_net_positions: D.BANK_POSITIONS_SQL,
+    jobs.payee_settlement_statements: D.PAYEE_STATEMENTS_SQL,
     jobs.run_metric_backfill: D.METRIC_BACKFILL_SQL,
     daily.record_daily_run_metrics: D.DAILY_RUN_METRICS_SQL,
     daily.reconciliation_rollforward: D.OUTCOME_TRANSITIONS_SQL,
