@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrecon.llm.bytewise import Lookup, Words, text_slices
+from payrecon.llm.scratch import materialize
 
 PREFIX_LENGTHS = (4, 5, 6)
+MIN_POSITIVE = 2
 
 
 def text_terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -42,43 +44,23 @@ class PositiveUnlabelledModel:
         return 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
 
 
-def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
-                            max_terms: int = 2000, steps: int = 400) -> PositiveUnlabelledModel:
+def fit_positive_unlabelled(terms: np.ndarray, positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
+                            steps: int = 400) -> PositiveUnlabelledModel:
     """Minimise the non-negative positive-unlabelled risk of a logistic classifier.
 
-    ``positive`` and ``unlabelled`` hold the distinct term hashes of each text.
+    ``positive`` and ``unlabelled`` hold, for each text, which of ``terms`` it has.
     The risk of the negative class is what the unlabelled texts show less
     ``prior`` times what the positive ones show; where that falls below zero
     the step undoes it instead of following it.  The loss is the probability
-    given to the wrong class, which keeps single texts from ruling the risk.  Terms are those that occur in
-    at least three positive texts and stand out against the unlabelled ones.
+    given to the wrong class, which keeps single texts from ruling the risk.
     """
-    none = PositiveUnlabelledModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(prior / (1 - prior))))
-    if not positive or not unlabelled:
-        return none
-    n_pos, n_unl = len(positive), len(unlabelled)
-    terms, seen = np.unique(np.concatenate(positive), return_counts=True)
-    terms, seen = terms[seen >= 3], seen[seen >= 3]
-    if not len(terms):
-        return none
-    lookup = Lookup(terms)
-    found = [lookup.find(hashes)[1] for hashes in unlabelled]
-    other = np.bincount(np.concatenate(found), minlength=len(terms))
-    share, base = seen / n_pos, (other + 0.5) / (n_unl + 1)
-    standing = (share - base) / np.sqrt(base * (1 - np.minimum(base, 0.99)) / n_pos)
-    chosen = np.argsort(-standing, kind="stable")[:max_terms]
-    chosen = chosen[(standing[chosen] > 5) & (share[chosen] > 3 * base[chosen])]
-    if not len(chosen):
-        return none
-    lookup = Lookup(terms[chosen])
-
-    def cells(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        hits = [lookup.find(hashes)[1] for hashes in rows]
-        return np.repeat(np.arange(len(rows)), [len(x) for x in hits]), np.concatenate(hits)
-
+    bias = float(np.log(prior / (1 - prior)))
+    if not len(terms) or not positive or not unlabelled:
+        return PositiveUnlabelledModel(np.zeros(0, np.uint64), np.zeros(0), bias)
+    n_pos, n_unl, size = len(positive), len(unlabelled), len(terms)
+    cells = lambda rows: (np.repeat(np.arange(len(rows)), [len(x) for x in rows]), np.concatenate(rows).astype(np.int64))
     (pos_row, pos_col), (unl_row, unl_col) = cells(positive), cells(unlabelled)
-    weights, bias, size = np.zeros(len(chosen)), none.bias, len(chosen)
-    first, second = np.zeros(size + 1), np.zeros(size + 1)
+    weights, first, second = np.zeros(size), np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):
         pos = 1 / (1 + np.exp(-(bias + np.bincount(pos_row, weights[pos_col], n_pos))))
         unl = 1 / (1 + np.exp(-(bias + np.bincount(unl_row, weights[unl_col], n_unl))))
@@ -93,7 +75,7 @@ def fit_positive_unlabelled(positive: list[np.ndarray], unlabelled: list[np.ndar
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
         move = 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
         weights, bias = weights - move[:size], bias - move[size]
-    return PositiveUnlabelledModel(terms[chosen], weights, float(bias))
+    return PositiveUnlabelledModel(terms, weights, float(bias))
 
 
 def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,8 +94,44 @@ def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 ["positive", "drawn", "terms"])
 
 
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many positive and how many drawn texts each term occurs."""
+    for batch in batches:
+        rows = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("terms")]
+        if not rows:
+            continue
+        terms, at = np.unique(np.concatenate(rows), return_inverse=True)
+        sizes = [len(x) for x in rows]
+        count = lambda name: np.bincount(at, np.repeat(batch.column(name).to_numpy(zero_copy_only=False), sizes), len(terms))
+        yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(count("positive").astype(np.int64)),
+                                          pa.array(count("drawn").astype(np.int64))], ["term", "positive", "drawn"])
+
+
+def telling_terms(sample: DataFrame, n_pos: int, n_unl: int, max_terms: int) -> np.ndarray:
+    """The terms that stand out most in positive texts, of those that at least ``MIN_POSITIVE`` of them have."""
+    c = F.col
+    counts = (sample.mapInArrow(_term_counts, "term long, positive long, drawn long").groupBy("term")
+              .agg(F.sum("positive").alias("positive"), F.sum("drawn").alias("drawn")))
+    share, base = c("positive") / max(n_pos, 1), (c("drawn") + 0.5) / (n_unl + 1)
+    standing = (share - base) / F.sqrt(base * (1 - F.least(base, F.lit(0.99))) / max(n_pos, 1))
+    chosen = (counts.where(c("positive") >= MIN_POSITIVE).withColumn("standing", standing)
+              .where((c("standing") > 5) & (share > 3 * base)).orderBy(F.desc("standing"), "term").limit(max_terms))
+    return np.array([r.term for r in chosen.select("term").collect()], np.int64).view(np.uint64)
+
+
+def _only(terms: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Leave of each text's terms the positions of those in ``terms``."""
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lookup = Lookup(terms)
+        for batch in batches:
+            rows = [lookup.find(np.frombuffer(x.as_buffer(), np.uint64))[1].astype(np.int32).tobytes() for x in batch.column("terms")]
+            yield pa.RecordBatch.from_arrays([batch.column("positive"), batch.column("drawn"), pa.array(rows, pa.binary())],
+                                             ["positive", "drawn", "terms"])
+    return kept
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Callable[[Column], Column],
-                   max_positive: int = 3000, max_unlabelled: int = 6000) -> PositiveUnlabelledModel:
+                   max_positive: int = 3000, max_unlabelled: int = 6000, max_terms: int = 2000) -> PositiveUnlabelledModel:
     """Fit the classifier on confirmed toxic documents and a draw of all documents.
 
     ``learn_from`` says of a ``doc_id`` column which rows may be learned from.
@@ -121,6 +139,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Callable[[Col
     documents that are fitted on, drawn by a hash of their id.  The class
     prior is the share of toxic rows among the labels that may be learned
     from.  Null labels say nothing; an id labelled twice is toxic if either is.
+    The texts' terms are stored and counted by Spark; of each text only the at
+    most ``max_terms`` telling ones reach the driver, however long it is.
     """
     known = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & learn_from(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
@@ -132,11 +152,18 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Callable[[Col
     sample = (docs.select("doc_id", "text").where(learn_from(F.col("doc_id")))
               .join(F.broadcast(positive), "doc_id", "left")
               .withColumn("drawn", draw < max_unlabelled / max(docs.count(), 1))
-              .where("positive or drawn").select("positive", "drawn", "text")
-              .mapInArrow(_distinct_terms, "positive boolean, drawn boolean, terms binary").toArrow())
-    terms = [np.frombuffer(x, np.uint64) for x in sample["terms"].to_pylist()]
-    picked = {name: [t for t, is_in in zip(terms, sample[name].to_pylist()) if is_in] for name in ("positive", "drawn")}
-    return fit_positive_unlabelled(picked["positive"], picked["drawn"], prior)
+              .where("positive or drawn")
+              .select(F.coalesce("positive", F.lit(False)).alias("positive"), "drawn", "text")
+              .mapInArrow(_distinct_terms, "positive boolean, drawn boolean, terms binary"))
+    sample = materialize(sample, "toxicity-sample")
+    n_pos, n_unl = sample.agg(F.count_if("positive"), F.count_if("drawn")).first()
+    terms = telling_terms(sample, n_pos, n_unl, max_terms)
+    if not len(terms):
+        return fit_positive_unlabelled(terms, [], [], prior)
+    fitted = sample.mapInArrow(_only(terms), "positive boolean, drawn boolean, terms binary").toArrow()
+    rows = [np.frombuffer(x.as_buffer(), np.int32) for x in fitted["terms"]]
+    picked = lambda name: [x for x, is_in in zip(rows, fitted[name].to_pylist()) if is_in]
+    return fit_positive_unlabelled(terms, picked("positive"), picked("drawn"), prior)
 
 
 def score_toxicity(docs: DataFrame, model: PositiveUnlabelledModel, column: str = "score") -> DataFrame:
