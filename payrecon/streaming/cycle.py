@@ -6,7 +6,9 @@ awaited before the next starts, so a downstream query never races its
 upstream.  After the silver tables are complete, the reconciled table is
 rebuilt from them as a batch.  The progress of every query (rows read,
 written, dropped behind the watermark) is appended to a progress table, which
-the run-metric jobs read; no table records the dropped rows otherwise.
+the run-metric jobs read; no table records the dropped rows otherwise.  Every
+run also appends its own events to the ``events`` table of its pipeline, failed
+runs included.
 """
 
 from __future__ import annotations
@@ -17,8 +19,10 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from payrecon.operators import parse, quality
 from payrecon.plans import batch
@@ -26,6 +30,7 @@ from payrecon.sources import tables
 from payrecon.sources.topic import read_message_stream, read_topic
 from payrecon.streaming import queries as Q
 from payrecon.streaming.dedup import batch_log
+from payrecon.streaming.events import UpdateLog
 
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("job_run_id", T.StringType()),
@@ -61,6 +66,9 @@ RUNS_SCHEMA = T.StructType([
 ])
 
 
+# Name of the count that plain appends observe.
+WRITTEN = "written"
+
 #: More micro-batches than one triggered run can have.
 KEPT_PROGRESS = 10_000_000
 
@@ -107,6 +115,23 @@ def _instant_text(micros: int | None) -> str | None:
     return at.isoformat(timespec="milliseconds").replace("+00:00", "Z")
 
 
+def progress_time(progress: StreamingQueryProgress) -> datetime:
+    return datetime.fromisoformat(progress["timestamp"].replace("Z", "+00:00"))
+
+
+def written_rows(spark: SparkSession, progress: StreamingQueryProgress, table: str) -> int:
+    """The rows that a micro-batch added to ``table``.
+
+    Plain appends observe them on the way.  Other queries write a folder for
+    each micro-batch, whose files say how many rows they hold.
+    """
+    observed = progress.observedMetrics.get(WRITTEN)
+    if observed is not None:
+        return observed.rows
+    folder = f"{table}/{Q.batch_folder(progress['id'], progress['batchId'])}"
+    return spark.read.parquet(folder).count() if tables.path_exists(spark, f"{folder}/_SUCCESS") else 0
+
+
 def progress_rows(job_run_id: str, query: StreamingQuery, drops: dict[str, Row] | None = None) -> list[tuple]:
     """The query's micro-batch progress records as rows of ``PROGRESS_SCHEMA``.
 
@@ -125,8 +150,7 @@ def progress_rows(job_run_id: str, query: StreamingQuery, drops: dict[str, Row]
         if dropped is not None:
             state.append(("first_arrival", None, None, dropped.late_rows))
             watermark = _instant_text(dropped.watermark_us)
-        ts = datetime.fromisoformat(p["timestamp"].replace("Z", "+00:00"))
-        out.append((job_run_id, p.get("id"), p.get("runId"), p.get("name"), p.get("batchId"), ts,
+        out.append((job_run_id, p.get("id"), p.get("runId"), p.get("name"), p.get("batchId"), progress_time(p),
                     (p.get("durationMs") or {}).get("triggerExecution"), p.get("numInputRows"), sources,
                     (sink.get("description"), sink.get("numOutputRows")), state, watermark))
     return out
@@ -140,12 +164,27 @@ def run_incremental(spark: SparkSession, inputs: Inputs, layout: PipelineLayout,
     rebuilds the same reconciled table.
     """
     job_run_id = job_run_id or f"run-{uuid.uuid4().hex[:12]}"
+    log = UpdateLog(layout.root, job_run_id)
+    try:
+        paths = _run_stages(spark, inputs, layout, as_of, job_run_id, log)
+        log.ended("COMPLETED")
+        return paths | {"events": layout.table("events")}
+    except Exception:
+        log.ended("FAILED")
+        raise
+    finally:
+        log.append_to(spark, layout.table("events"))
+
+
+def _run_stages(spark: SparkSession, inputs: Inputs, layout: PipelineLayout, as_of: datetime | None,
+                job_run_id: str, log: UpdateLog) -> dict[str, str]:
     progress: list[tuple] = []
     # A query forgets all but its last 100 progress records unless told to keep more.
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(KEPT_PROGRESS))
 
     def start(df: DataFrame, table: str, name: str) -> StreamingQuery:
-        return Q.append_stream(df, layout.table(table), layout.checkpoint(table), name)
+        counted = df.observe(WRITTEN, F.count(F.lit(1)).alias("rows"))
+        return Q.append_stream(counted, layout.table(table), layout.checkpoint(table), name)
 
     def await_all(*queries: StreamingQuery) -> None:
         # Independent queries run side by side; a stage starts only after the
@@ -155,6 +194,9 @@ def run_incremental(spark: SparkSession, inputs: Inputs, layout: PipelineLayout,
         for q in queries:
             drops = {r.folder: r for r in batch_log(spark, layout.table(q.name)).collect()}
             progress.extend(progress_rows(job_run_id, q, drops))
+            for p in q.recentProgress:
+                log.wrote(q.name, written_rows(spark, p, layout.table(q.name)), progress_time(p))
+            log.completed(q.name)
 
     # A query without input writes nothing, yet the next stage reads its table.
     for table in ("payments_bronze", "settlements_bronze", "payments_inflated", "payments_silver", "settlements_silver"):
@@ -192,7 +234,9 @@ def run_incremental(spark: SparkSession, inputs: Inputs, layout: PipelineLayout,
     payments = Q.read_appended(spark, layout.table("payments_silver"),
                                parse.stamp_lineage(standardized, "silver_processed_timestamp").schema)
     settlements = Q.read_appended(spark, layout.table("settlements_silver"), valid_settlements.schema)
-    tables.refresh_table(batch.reconciled(payments, settlements, as_of), layout.table("reconciled"))
+    version = tables.refresh_table(batch.reconciled(payments, settlements, as_of), layout.table("reconciled"))
+    log.wrote("reconciled", spark.read.parquet(version).count())
+    log.completed("reconciled")
     # The reconciled table is versioned: read it with payrecon.sources.tables.read_table.
 
     if progress:
@@ -210,8 +254,6 @@ def run_counts(spark: SparkSession, layout: PipelineLayout) -> DataFrame:
     Counted from the rows each run wrote to its own tables, so a run with no
     input reports zeros.
     """
-    from pyspark.sql import functions as F
-
     from payrecon.operators import metrics
 
     runs = spark.read.schema(RUNS_SCHEMA).parquet(layout.table("runs")).select("run_id").distinct()
