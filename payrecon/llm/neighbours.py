@@ -26,9 +26,11 @@ def with_next(rows: DataFrame, value: str) -> DataFrame:
         F.lead("group_head").over(in_all), F.min("group_head").over(Window.partitionBy())).alias("group_next"))
     heads = (heads.withColumn("after", F.lead("head").over(in_group)).join(groups, "group")
              .select("part", F.coalesce("after", "group_next").alias("next_head")))
-    firsts = (placed.select(F.col("doc_id").alias("next_head"), F.col(value).alias("first"))
-              .join(heads, "next_head").groupBy("part").agg(F.min("first").alias("first")))
     in_part = Window.partitionBy("part").orderBy("doc_id", value)
+    # Spark leaves out all but each task's first row of a stretch before it shuffles these values.
+    firsts = (placed.withColumn("nth", F.row_number().over(in_part)).where("nth = 1")
+              .select(F.col("doc_id").alias("next_head"), F.col(value).alias("first"))
+              .join(heads, "next_head").select("part", "first"))
     return (placed.withColumn("next", F.lead(value).over(in_part)).withColumn("nth", F.row_number().over(in_part))
             .withColumn("is_last", F.lead(F.lit(1)).over(in_part).isNull())
             .join(firsts, "part", "left")
