@@ -4,7 +4,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from payrecon.operators import metrics
-from payrecon.plans.jobs import _apply_run_updates
+from payrecon.plans.jobs import apply_run_updates
 from payrecon.schemas import RUN_METRICS_SCHEMA
 from payrecon.sources import tables
 from payrecon.sources.upsert import upsert_columns
@@ -127,8 +127,8 @@ def test_versioned_table_upsert_twice(spark):
     assert tables.create_once(spark.createDataFrame([], RUN_METRICS_SCHEMA), path)
     assert not tables.create_once(spark.createDataFrame([], RUN_METRICS_SCHEMA), path)
     updates = metrics.run_metrics_from_events(_events(spark))
-    first = _apply_run_updates(spark, path, updates)
-    second = _apply_run_updates(spark, path, updates)
+    first = apply_run_updates(spark, path, updates)
+    second = apply_run_updates(spark, path, updates)
     assert first.count() == 2
     assert sorted(first.collect()) == sorted(second.collect())
 

@@ -5,6 +5,7 @@ import pytest
 from payrecon.plans import daily, jobs
 from payrecon.plans import daily_sql as D
 from payrecon.plans import oracle_sql as O
+from payrecon.sources.tables import new_workspace
 from tests.compare import compare, duck
 
 CASES = {
@@ -77,10 +78,15 @@ NEWER = {
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job", NEWER, ids=lambda job: job.__name__)
 def test_history_and_daily_jobs_match_sql(spark, data_dir, folder, job):
-    for _ in range(2):
-        # The second call finds the tables of the first and must change nothing.
-        ok, message = compare(job(spark, f"{data_dir}/{folder}"), duck(f"{data_dir}/{folder}"), NEWER[job])
-        assert ok, message
+    ok, message = compare(job(spark, f"{data_dir}/{folder}"), duck(f"{data_dir}/{folder}"), NEWER[job])
+    assert ok, message
+
+
+@pytest.mark.parametrize("job", [jobs.run_metric_backfill, daily.record_daily_run_metrics], ids=lambda job: job.__name__)
+def test_a_second_call_on_the_same_tables_changes_nothing(spark, data_dir, job):
+    root, tables_dir = new_workspace(spark, "test-twice"), f"{data_dir}/sf0.001"
+    first = set(job(spark, tables_dir, root).collect())
+    assert set(job(spark, tables_dir, root).collect()) == first
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
