@@ -50,3 +50,10 @@ def dedup_payments(standardized: DataFrame) -> DataFrame:
 def dedup_settlements(valid: DataFrame) -> DataFrame:
     """Keep the first line per ``txn_id`` by source file, then line number."""
     return first_arrival(valid, "txn_id", SETTLEMENT_ARRIVAL)
+
+
+def last_arrival(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """One row per distinct ``key``: the row that is last in ``order``, which must tell apart all but copies."""
+    rest = [c for c in df.columns if c != key]
+    last = df.groupBy(key).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_last"))
+    return last.select(*[F.col(key) if c == key else F.col(f"_last.`{c}`").alias(c) for c in df.columns])

@@ -8,7 +8,7 @@ for the common table expressions.
 from __future__ import annotations
 
 from payrecon.plans.oracle_sql import _DUE, _REC_COLS, PAYMENT_CTES, PROGRESS_CTES, RECONCILE_CTES, STREAM_RUN_METRICS_SQL
-from payrecon.plans.oracle_sql import _outcome
+from payrecon.plans.oracle_sql import _dec, _outcome, _ts
 
 _FILE_DAY = """coalesce(list_filter(list_transform(regexp_extract_all(source_file, '_([0-9]{8})_', 1),
   lambda d: CAST(try_strptime(d, '%Y%m%d') AS DATE)), lambda d: d IS NOT NULL)[1], DATE '1970-01-01')"""
@@ -122,6 +122,30 @@ SELECT payee_vpa, row_number() OVER w AS entry, upi_txn_id AS txn_id, settled_ti
 FROM rec WHERE upi_txn_id IS NOT NULL AND settlement_status = 'SETTLED'
 WINDOW w AS (PARTITION BY payee_vpa ORDER BY settled_timestamp, upi_txn_id)"""
 
+_CORRECTED = RECONCILE_CTES[RECONCILE_CTES.index("joined AS"):].replace("joined", "new_joined").replace(
+    "rec AS", "new_rec AS").replace("pay_silver", "last_payments").replace("st_silver", "last_settlements")
+LATE_CORRECTIONS_SQL = f"""WITH {RECONCILE_CTES},
+last_payments AS (
+  SELECT * FROM standardized
+  QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC, topic DESC) = 1),
+raw_lines AS (
+  SELECT v.*, row_number() OVER (PARTITION BY v.txn_id, v.source_file, v.line_no ORDER BY r.rrn NULLS FIRST,
+      r.settlement_amount NULLS FIRST, r.settlement_status NULLS FIRST, r.settlement_date NULLS FIRST,
+      r.settled_timestamp NULLS FIRST) AS nth
+  FROM st_valid v JOIN settlement_rows r ON r.txn_id = v.txn_id AND r.source_file = v.source_file AND r.line_no = v.line_no
+    AND r.rrn = v.rrn AND upper(r.settlement_status) = v.settlement_status AND {_dec("r.settlement_amount")} = v.settlement_amount
+    AND {_ts("r.settled_timestamp")} = v.settled_timestamp),
+last_settlements AS (
+  SELECT * FROM raw_lines WHERE nth = 1
+  QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY source_file DESC, line_no DESC) = 1),
+{_CORRECTED},
+ids AS (SELECT txn_id FROM last_payments UNION SELECT txn_id FROM last_settlements)
+SELECT txn_id, old.reconciliation AS previous_outcome, new.reconciliation AS outcome, p.status, s.settlement_status
+FROM ids LEFT JOIN rec old ON coalesce(old.upi_txn_id, old.settlement_txn_id) = txn_id
+LEFT JOIN new_rec new ON coalesce(new.upi_txn_id, new.settlement_txn_id) = txn_id
+LEFT JOIN last_payments p USING (txn_id) LEFT JOIN last_settlements s USING (txn_id)
+WHERE old.reconciliation IS DISTINCT FROM new.reconciliation"""
+
 _FILLED = ["run_date", "txn_bronze_count", "settlement_bronze_count", "txn_silver_count", "settlement_silver_count",
            "txn_silver_reject_count", "txn_rejection_rate", "bronze_duration", "silver_duration", "total_duration"]
 METRIC_BACKFILL_SQL = f"""WITH counts AS ({STREAM_RUN_METRICS_SQL}), {PROGRESS_CTES},

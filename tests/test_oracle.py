@@ -2,7 +2,7 @@
 
 import pytest
 
-from payrecon.plans import daily, jobs
+from payrecon.plans import corrections, daily, jobs
 from payrecon.plans import daily_sql as D
 from payrecon.plans import oracle_sql as O
 from payrecon.sources.tables import new_workspace
@@ -69,6 +69,7 @@ NEWER = {
     jobs.recover_unmatched_pairs: D.RECOVERED_PAIRS_SQL,
     jobs.bank_net_positions: D.BANK_POSITIONS_SQL,
     jobs.payee_settlement_statements: D.PAYEE_STATEMENTS_SQL,
+    corrections.apply_late_corrections: D.LATE_CORRECTIONS_SQL,
     jobs.run_metric_backfill: D.METRIC_BACKFILL_SQL,
     daily.record_daily_run_metrics: D.DAILY_RUN_METRICS_SQL,
     daily.reconciliation_rollforward: D.OUTCOME_TRANSITIONS_SQL,
@@ -82,11 +83,12 @@ def test_history_and_daily_jobs_match_sql(spark, data_dir, folder, job):
     assert ok, message
 
 
-@pytest.mark.parametrize("job", [jobs.run_metric_backfill, daily.record_daily_run_metrics], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [jobs.run_metric_backfill, daily.record_daily_run_metrics, corrections.apply_late_corrections],
+                         ids=lambda job: job.__name__)
 def test_a_second_call_on_the_same_tables_changes_nothing(spark, data_dir, job):
     root, tables_dir = new_workspace(spark, "test-twice"), f"{data_dir}/sf0.001"
-    first = set(job(spark, tables_dir, root).collect())
-    assert set(job(spark, tables_dir, root).collect()) == first
+    first = set(job(spark, tables_dir, tables_root=root).collect())
+    assert set(job(spark, tables_dir, tables_root=root).collect()) == first
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
