@@ -5,9 +5,11 @@ from payrecon.functions.text import (
     date_from_text,
     flow_of,
     json_long,
+    minute_from_text,
     strict_object,
     timestamp_from_text,
     utf8_text,
+    without_group_commas,
 )
 
 __all__ = [
@@ -15,7 +17,9 @@ __all__ = [
     "date_from_text",
     "flow_of",
     "json_long",
+    "minute_from_text",
     "strict_object",
     "timestamp_from_text",
     "utf8_text",
+    "without_group_commas",
 ]

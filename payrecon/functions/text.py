@@ -58,6 +58,18 @@ def timestamp_from_text(c: str | Column) -> Column:
     return F.when(s.rlike(TIMESTAMP_PATTERN), with_zone.try_cast("timestamp"))
 
 
+def without_group_commas(c: str | Column) -> Column:
+    """``1,204.50`` as ``1204.50``; text whose commas do not part groups of three digits stays as it is."""
+    s = F.trim(_col(c))
+    return F.when(s.rlike(r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?\z"), F.replace(s, F.lit(","), F.lit(""))).otherwise(_col(c))
+
+
+def minute_from_text(c: str | Column) -> Column:
+    """A real ``dd/MM/yyyy HH:mm`` in UTC to a timestamp; anything else gives NULL."""
+    return timestamp_from_text(F.when(_col(c).rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"), F.regexp_replace(
+        _col(c), r"^(..)/(..)/(....) (.....)", "$3-$2-$1T$4:00Z")))
+
+
 def date_from_text(c: str | Column) -> Column:
     """Exactly ``yyyy-MM-dd`` naming a real day to a date; anything else gives NULL."""
     s = _col(c)

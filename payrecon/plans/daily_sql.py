@@ -146,6 +146,53 @@ LEFT JOIN new_rec new ON coalesce(new.upi_txn_id, new.settlement_txn_id) = txn_i
 LEFT JOIN last_payments p USING (txn_id) LEFT JOIN last_settlements s USING (txn_id)
 WHERE old.reconciliation IS DISTINCT FROM new.reconciliation"""
 
+_GROUPED = r"[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?"
+
+
+def _ungrouped(col: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({col}), '{_GROUPED}') THEN replace({col}, ',', '') ELSE {col} END"
+
+
+RELEASED_ROWS_SQL = f"""WITH {RECONCILE_CTES},
+fixed AS (
+  SELECT p.* REPLACE (upper(trim(p.status)) AS status, upper(trim(p.channel)) AS channel, upper(trim(p.txn_type)) AS txn_type,
+      {_dec("(" + _ungrouped("p.amount") + ")")} AS amount,
+      coalesce({_ts("p.initiated_timestamp")}, CASE WHEN regexp_full_match(p.initiated_timestamp, '../../.... ..:..')
+        THEN try_strptime(p.initiated_timestamp, '%d/%m/%Y %H:%M') END) AS initiated_timestamp)
+  FROM parsed p LEFT JOIN (SELECT DISTINCT topic, "partition", "offset" FROM checked WHERE is_valid) v USING (topic, "partition", "offset")
+  WHERE v.topic IS NULL),
+new_paid AS (
+  SELECT * FROM fixed
+  WHERE rrn IS NOT NULL AND initiated_timestamp IS NOT NULL AND (status = 'PENDING' OR npci_response_code IS NOT NULL)
+    AND amount > 0 AND amount < 100000 AND status IN ('SUCCESS', 'FAILED', 'PENDING') AND channel IN ('APP', 'QR', 'COLLECT')
+    AND txn_type IN ('P2P', 'P2M') AND txn_id IS NOT NULL AND txn_id NOT IN (SELECT txn_id FROM pay_silver)
+  QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY "timestamp", "partition", "offset", topic) = 1),
+st_fixed AS (
+  SELECT txn_id, rrn, {_dec("(" + _ungrouped("settlement_amount") + ")")} AS settlement_amount,
+         upper(trim(settlement_status)) AS settlement_status,
+         CASE WHEN regexp_full_match(settlement_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(settlement_date AS DATE) END
+           AS settlement_date, {_ts("settled_timestamp")} AS settled_timestamp, source_file, line_no,
+         row_number() OVER (ORDER BY rrn NULLS FIRST, settlement_rows.settlement_amount NULLS FIRST,
+           settlement_rows.settlement_status NULLS FIRST, settlement_rows.settlement_date NULLS FIRST,
+           settlement_rows.settled_timestamp NULLS FIRST) AS place
+  FROM settlement_rows),
+new_settled AS (
+  SELECT * FROM st_fixed
+  WHERE txn_id IS NOT NULL AND rrn IS NOT NULL AND settled_timestamp IS NOT NULL AND settlement_amount > 0
+    AND settlement_amount < 100000 AND settlement_status IN ('SETTLED', 'PENDING') AND txn_id NOT IN (SELECT txn_id FROM st_silver)
+  QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY source_file, line_no, place) = 1),
+last_payments AS (SELECT txn_id, rrn, amount, status, initiated_timestamp, payee_vpa, payer_bank, payee_bank FROM pay_silver
+  UNION ALL SELECT txn_id, rrn, amount, status, initiated_timestamp, payee_vpa, payer_bank, payee_bank FROM new_paid),
+last_settlements AS (SELECT txn_id, rrn, settlement_amount, settlement_status, settlement_date, settled_timestamp FROM st_silver
+  UNION ALL SELECT txn_id, rrn, settlement_amount, settlement_status, settlement_date, settled_timestamp FROM new_settled),
+{_CORRECTED}
+SELECT txn_id, txn_id IN (SELECT txn_id FROM new_paid) AS payment_released,
+       txn_id IN (SELECT txn_id FROM new_settled) AS settlement_released, old.reconciliation AS previous_outcome,
+       new.reconciliation AS outcome
+FROM (SELECT txn_id FROM new_paid UNION SELECT txn_id FROM new_settled)
+LEFT JOIN rec old ON coalesce(old.upi_txn_id, old.settlement_txn_id) = txn_id
+LEFT JOIN new_rec new ON coalesce(new.upi_txn_id, new.settlement_txn_id) = txn_id"""
+
 _FILLED = ["run_date", "txn_bronze_count", "settlement_bronze_count", "txn_silver_count", "settlement_silver_count",
            "txn_silver_reject_count", "txn_rejection_rate", "bronze_duration", "silver_duration", "total_duration"]
 METRIC_BACKFILL_SQL = f"""WITH counts AS ({STREAM_RUN_METRICS_SQL}), {PROGRESS_CTES},

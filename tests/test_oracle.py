@@ -70,6 +70,7 @@ NEWER = {
     jobs.bank_net_positions: D.BANK_POSITIONS_SQL,
     jobs.payee_settlement_statements: D.PAYEE_STATEMENTS_SQL,
     corrections.apply_late_corrections: D.LATE_CORRECTIONS_SQL,
+    corrections.replay_quarantine: D.RELEASED_ROWS_SQL,
     jobs.run_metric_backfill: D.METRIC_BACKFILL_SQL,
     daily.record_daily_run_metrics: D.DAILY_RUN_METRICS_SQL,
     daily.reconciliation_rollforward: D.OUTCOME_TRANSITIONS_SQL,
