@@ -20,6 +20,7 @@ GRAM_WORDS = 5
 HEAD_GRAMS = 64
 PATH_GRAMS = 32
 BLOCK_SETS = 1000
+LEAST_ROWS = 32 * BLOCK_SETS
 SLICE_SETS = 256
 _FACTOR = 0xD1342543DE82EF95
 
@@ -204,15 +205,17 @@ def _links_between(docs: DataFrame, paths: DataFrame, reached: DataFrame) -> Dat
     Their grams are put in order, first those that one component alone holds,
     then from rare to common.  Linked sets share one of the first fifth of
     their grams in any order, so the sets that have such a gram in common meet
-    and are compared in full.  Rare grams share a block.  Where a gram has more
-    sets than a block holds, these are cut into shares of which every two
-    meet, except those of its largest component.
+    and are compared in full.  Rare grams share a block, those with the same
+    smallest set the same one, so that like sets meet once and not once for
+    every gram; a set that is the smallest for very many rows has several
+    blocks.  Where a gram has more sets than a block holds, these are cut into
+    shares of which every two meet, except those of its largest component.
     """
     on = (paths.join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
           .select("path", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     several = F.min("component") < F.max("component")
     mixed = on.groupBy("path").agg(several.alias("mixed")).where("mixed").select("path")
-    apart = on.join(mixed, "path").select("doc_id", "component").distinct()
+    apart = materialize(on.join(mixed, "path").select("doc_id", "component").distinct(), "ids-apart")
     sets = docs.select("doc_id", "text").join(apart, "doc_id").select("doc_id", "component", "text")
     sets = materialize(sets.mapInArrow(_sets, sets.drop("text").schema.add("grams", "binary"))
                        .where("length(grams) > 8"), "sets-apart")
@@ -226,19 +229,20 @@ def _links_between(docs: DataFrame, paths: DataFrame, reached: DataFrame) -> Dat
         .withColumn("nth", F.row_number().over(one.orderBy("n", "gram"))).withColumn("others", F.count("*").over(one))
         .where(F.col("size") - F.col("others") + F.col("nth") <= F.floor(F.col("size") / 5) + 1)
         .select("gram", "doc_id", "component").distinct(), "first-grams")
-    holders = (first.groupBy("gram", "component").agg(F.count("*").alias("n")).groupBy("gram")
-               .agg(F.sum("n").alias("held"), F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("several"))
-               .where("several > 1"))
+    holders = (first.groupBy("gram", "component").agg(F.count("*").alias("n"), F.min("doc_id").alias("least"))
+               .groupBy("gram").agg(F.sum("n").alias("held"), F.max(F.struct("n", "component")).alias("main"),
+                                    F.count("*").alias("several"), F.min("least").alias("least")).where("several > 1"))
+    before = F.sum("held").over(Window.partitionBy("least").orderBy("held", "gram"))
     is_large = F.col("held") > BLOCK_SETS
     holders = materialize(holders.select(
-        "gram", "held", F.col("main.component").alias("main"),
+        "gram", "held", F.xxhash64("least", F.floor(before / LEAST_ROWS)).alias("place"), F.col("main.component").alias("main"),
         F.when(is_large, F.ceil(F.col("main.n") / BLOCK_SETS)).otherwise(0).alias("mains"),
         F.when(is_large, F.ceil((F.col("held") - F.col("main.n")) / BLOCK_SETS)).otherwise(1).alias("rest")), "holders")
     total = holders.agg(F.coalesce(F.sum("held"), F.lit(0))).first()[0]
-    place, is_main = F.xxhash64("doc_id"), (F.col("component") == F.col("main")) & (F.col("mains") > 0)
-    share = F.when(is_main, F.pmod(place, "mains")).otherwise(F.col("mains") + F.pmod(place, "rest"))
+    spot, is_main = F.xxhash64("doc_id"), (F.col("component") == F.col("main")) & (F.col("mains") > 0)
+    share = F.when(is_main, F.pmod(spot, "mains")).otherwise(F.col("mains") + F.pmod(spot, "rest"))
     others = F.explode(F.sequence(F.when(is_main, F.col("mains")).otherwise(0), F.col("mains") + F.col("rest") - 1))
-    block = F.when(F.col("mains") > 0, F.col("gram")).otherwise(F.pmod(F.xxhash64("gram"), F.lit(total // BLOCK_SETS + 1)))
+    block = F.when(F.col("mains") > 0, F.col("gram")).otherwise(F.pmod("place", F.lit(total // BLOCK_SETS + 1)))
     placed = (join_counted(first, holders, "gram", total)
               .select("doc_id", block.alias("block"), share.alias("share"), others.alias("other"))
               .select("doc_id", "block", F.least("share", "other").alias("low"), F.greatest("share", "other").alias("high"))
