@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -11,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from payrecon.llm.bytewise import text_slices
 from payrecon.llm.scratch import materialize
@@ -19,25 +21,49 @@ UNITS = 32
 DEPTH = 4
 CACHED_WORDS = 400_000
 
+# Words of these characters need no Unicode normalisation; the bar is left out, as special tokens have it.
+PLAIN_WORD = re.compile("[!-{}~À-ÖØ-öø-ÿ]+")
+# The tokenizer's splitting rule for such words in lower case: endings, letters, single digits, other signs.
+PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^0-9a-zß-öø-ÿ]+")
+
+
+class PieceIds(dict):
+    """Token ids of the pieces that words are split into, as packed bytes."""
+
+    def __init__(self, tokenizer: Tokenizer, dtype: type):
+        super().__init__()
+        self.model, self.dtype, self.bytewise = tokenizer.model, dtype, ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        symbols = piece if piece.isascii() else self.bytewise.pre_tokenize_str(piece)[0][0]
+        packed = self[piece] = np.array([token.id for token in self.model.tokenize(symbols)], self.dtype).tobytes()
+        return packed
+
 
 class WordIds(dict):
     """Token ids of single words as packed bytes, encoded when first asked for.
 
     The tokenizer drops white space and never joins what it separates, so the
-    ids of a text are those of its words one after another.
+    ids of a text are those of its words one after another.  Most new words
+    differ from known ones in case or punctuation only, so their pieces are
+    kept too.
     """
 
     def __init__(self, tokenizer_file: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.pieces = PieceIds(self.tokenizer, self.dtype)
 
     def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha():  # ASCII letters alone pass the splitting rules whole
-            ids = [token.id for token in self.tokenizer.model.tokenize(word.lower().decode())]
+        text = word.decode()
+        if PLAIN_WORD.fullmatch(text):
+            packed = b"".join([self.pieces[piece] for piece in PIECES.findall(text.lower())])
         else:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        packed = self[word] = np.array(ids, self.dtype).tobytes()
+            packed = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        self[word] = packed
         return packed
 
     def text(self, text: bytes) -> bytes:

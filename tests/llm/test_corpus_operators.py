@@ -5,6 +5,7 @@ import os
 import random
 import string
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,6 +131,14 @@ def test_pieces_hold_every_id_once_without_gaps(docs, texts, tokenizer):
         assert (rows.length.cumsum() - rows.length == rows.offset).all() and size <= 64 and size & (size - 1) == 0
 
 
+def test_word_ids_equal_those_of_the_whole_text(tokenizer):
+    words = packing.WordIds(tokenizer)
+    for text in ("It's DON'T we'LL 3.14'd 'tis a''s 're're", "Ünïcode’s ÀÉß ØÞ×÷ ªº µ ÿ", "<|endoftext|>x a<|startoftext|>|",
+                 "e\u0301a İI ǅ 東京 ١٢", "end.%%% (End) END, \x7f\x01 a", ""):
+        ids = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(words.text(text.encode()), words.dtype).tolist() == ids
+
+
 def test_equal_texts_have_equal_fingerprints_and_the_last_is_followed_by_the_first(docs, texts):
     known = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     prints = {r.doc_id: (r.high, r.low) for r in simhash.fingerprints(known, ["doc_id"]).collect()}
