@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,17 +104,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(jpath)
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _started_versions(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of all versions of a table, newest first, failed writes included."""
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return []
-    out = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX) and name[1:].isdigit():
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[1:]))
-    return sorted(out)
+    names = [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()]
+    return sorted((int(x[1:]) for x in names if x.startswith(VERSION_PREFIX) and x[1:].isdigit()), reverse=True)
+
+
+def newest_versions(spark: SparkSession, path: str, count: int | None = 1) -> list[int]:
+    """The numbers of the ``count`` newest complete versions of a table (None: of all), newest first."""
+    complete = (v for v in _started_versions(spark, path) if path_exists(spark, f"{version_path(path, v)}/_SUCCESS"))
+    return list(islice(complete, count))
 
 
 def version_path(path: str, version: int) -> str:
@@ -122,23 +125,22 @@ def version_path(path: str, version: int) -> str:
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a versioned table has at least one complete version."""
-    return bool(_versions(spark, path))
+    return bool(newest_versions(spark, path))
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The newest complete version of a versioned table."""
-    versions = _versions(spark, path)
+    versions = newest_versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"no table at {path}")
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(version_path(path, versions[-1]))
+    return reader.parquet(version_path(path, versions[0]))
 
 
 def replace_table(df: DataFrame, path: str) -> str:
     """Write ``df`` as the next version of a versioned table and return that version's path."""
     spark = df.sparkSession
-    versions = _versions(spark, path)
-    target = version_path(path, (versions[-1] if versions else 0) + 1)
+    target = version_path(path, max(_started_versions(spark, path), default=0) + 1)
     df.write.mode("errorifexists").parquet(target)
     return target
 

@@ -192,7 +192,7 @@ def _run_stages(spark: SparkSession, inputs: Inputs, layout: PipelineLayout, as_
         for q in queries:
             q.awaitTermination()
         for q in queries:
-            drops = {r.folder: r for r in batch_log(spark, layout.table(q.name)).collect()}
+            drops = {r.folder: r for r in batch_log(spark, layout.table(q.name), len(q.recentProgress)).collect()}
             progress.extend(progress_rows(job_run_id, q, drops))
             for p in q.recentProgress:
                 log.wrote(q.name, written_rows(spark, p, layout.table(q.name)), progress_time(p))

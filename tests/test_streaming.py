@@ -163,3 +163,18 @@ def test_first_arrivals_over_batches_and_a_replay(spark):
     # At minute 25 "a" is forgotten, "b" is not.
     assert add("q/b2", ("a", 46, 9), ("b", 46, 10)) == sorted([*first, ("c", 7), ("a", 9)])
     assert {r.folder: r.late_rows for r in batch_log(spark, path).collect()} == {"q/b0": 0, "q/b1": 1, "q/b2": 0}
+    # An old micro-batch replayed after newer ones adds nothing, and the first folder is no longer needed.
+    assert add("q/b0", ("new", 60, 11)) == sorted([*first, ("c", 7), ("a", 9)])
+    assert add("q/b3", ("d", 90, 12)) == sorted([*first, ("c", 7), ("a", 9), ("d", 12)])
+    assert add("q/b4", ("e", 91, 13)) == sorted([*first, ("c", 7), ("a", 9), ("d", 12), ("e", 13)])
+    last = batch_log(spark, path, newest=1).first()
+    assert (last.folder, set(last.remembered), last.done) == ("q/b4", {"q/b3", "q/b4"}, {"q": "b4"})
+
+
+def test_a_failed_write_does_not_block_the_next_version(spark):
+    path = f"{tables.new_workspace(spark, 'test-versions')}/table"
+    tables.replace_table(spark.range(1), path)
+    tables.make_folder(spark, tables.version_path(path, 2))
+    assert tables.read_table(spark, path).count() == 1
+    tables.replace_table(spark.range(3), path)
+    assert tables.read_table(spark, path).count() == 3 and tables.newest_versions(spark, path, None) == [3, 1]
