@@ -61,6 +61,11 @@ class Stretches:
         inverse = powers(_INVERSE, len(self.sums))
         return mix((self.sums[ends] - self.sums[starts]) * inverse[starts])
 
+    def windows(self, length: int) -> np.ndarray:
+        """The same hashes of all stretches of ``length`` bytes, in order."""
+        sums = self.sums[length:] - self.sums[:-length]
+        return mix(sums * powers(_INVERSE, len(self.sums))[:len(sums)])
+
 
 class Words:
     """The words of several texts: their bounds in one buffer, the text each belongs to, and hashes."""

@@ -18,7 +18,9 @@ from payrecon.llm.scratch import materialize
 
 GRAM = 20
 GROUP_BITS = 10
-SORT_BYTES = 1 << 20
+# Texts are hashed and sorted in blocks whose arrays stay in a core's cache.
+BLOCK_BYTES = 1 << 16
+SORT_BYTES = 1 << 17
 NO_ID = (1 << 63) - 1
 
 
@@ -40,7 +42,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     if base**2 * max(base, n) >= 1 << 62:  # number the pairs, so that a third symbol still fits
         pairs = np.unique(pairs, return_inverse=True)[1]
     triples = pairs[sample] * base + text[sample + 2]
-    order = np.argsort(triples, kind="stable")
+    order = np.argsort(triples)
     new = np.ones(len(order), np.int64)
     new[1:] = triples[order][1:] != triples[order][:-1]
     if new.sum() < len(order):
@@ -54,7 +56,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     zeros, size = np.arange(0, n, 3), len(order) + 1
     pair = lambda at: text[at] * size + rank[at + 1]
     triple = lambda at: pairs[at] * size + rank[at + 2]
-    zeros = zeros[np.argsort(pair(zeros), kind="stable")]
+    zeros = zeros[np.argsort(pair(zeros))]
     first = sampled % 3 == 1
     before = (np.searchsorted(pair(sampled[first]), pair(zeros)) + np.searchsorted(triple(sampled[~first]), triple(zeros)))
     result = np.empty(n, np.int64)
@@ -99,33 +101,46 @@ class Contexts:
     """
 
     def __init__(self, texts: list[bytes], length: int):
-        self.length, self.joined = length, b"".join(texts)
+        self.joined = b"".join(texts)
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        buffer = np.frombuffer(self.joined, np.uint8)
-        self.firsts = self.lasts = self.text = np.zeros(0, np.int64)
-        self.anchors = self.hashes = np.zeros(0, np.uint64)
-        counts = np.maximum(sizes - length + 1, 0)
-        if not counts.any():
-            return
-        stretches = Stretches(buffer, BYTES)
-        least = stretches.hashes(np.arange(len(buffer) - GRAM + 1), np.arange(GRAM, len(buffer) + 1))
-        window, width = length - GRAM + 1, 1
-        while width * 2 <= window:
-            least = np.minimum(least[:-width], least[width:])
-            width *= 2
-        if width < window:
-            least = np.minimum(least[:width - window], least[window - width:])
-        starts = np.repeat(np.cumsum(sizes) - sizes - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        least = least[starts]
-        new = np.ones(len(starts), bool)
-        new[1:] = (least[1:] != least[:-1]) | (starts[1:] != starts[:-1] + 1)
-        run = np.flatnonzero(new)
-        within = np.arange(len(starts)) - np.repeat(run, np.diff(np.append(run, len(starts))))
-        run = np.flatnonzero(within % window == 0)  # periodic text would make longer runs
-        self.firsts, self.anchors = starts[run], least[run]
-        self.lasts = self.firsts + np.diff(np.append(run, len(starts))) - 1 + length
-        self.text = np.searchsorted(np.cumsum(sizes), self.firsts, side="right")
-        self.hashes = stretches.hashes(self.firsts, self.lasts)
+        begins = np.cumsum(sizes) - sizes
+        cuts = (np.flatnonzero(np.diff(begins // BLOCK_BYTES)) + 1).tolist()
+        buffer, blocks = np.frombuffer(self.joined, np.uint8), [_NO_RUNS]
+        for first, last in zip([0, *cuts], [*cuts, len(texts)]):
+            if (sizes[first:last] >= length).any():
+                begin, end = int(begins[first]), int(begins[last - 1] + sizes[last - 1])
+                firsts, lasts, text, anchors, hashes = _runs(buffer[begin:end], sizes[first:last], length)
+                blocks.append((firsts + begin, lasts + begin, text + first, anchors, hashes))
+        self.firsts, self.lasts, self.text, self.anchors, self.hashes = map(np.concatenate, zip(*blocks))
+
+
+_NO_RUNS = (*[np.zeros(0, np.int64)] * 3, *[np.zeros(0, np.uint64)] * 2)
+
+
+def _runs(buffer: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """First byte, end, text, smallest gram and hash of every run in the texts of these ``sizes`` that fill ``buffer``."""
+    stretches = Stretches(buffer, BYTES)
+    least = stretches.windows(GRAM)
+    window, width = length - GRAM + 1, 1
+    while width * 2 <= window:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    if width < window:
+        least = np.minimum(least[:width - window], least[window - width:])
+    counts = np.maximum(sizes - length + 1, 0)
+    starts = np.repeat(np.cumsum(sizes) - sizes - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    least = least[starts]
+    new = np.ones(len(starts), bool)
+    new[1:] = (least[1:] != least[:-1]) | (starts[1:] != starts[:-1] + 1)
+    run = np.flatnonzero(new)
+    held = np.diff(np.append(run, len(starts)))
+    if held.max() > window:  # periodic text makes longer runs
+        within = np.arange(len(starts)) - np.repeat(run, held)
+        run = np.flatnonzero(within % window == 0)
+        held = np.diff(np.append(run, len(starts)))
+    firsts = starts[run]
+    lasts = firsts + held - 1 + length
+    return firsts, lasts, np.searchsorted(np.cumsum(sizes), firsts, side="right"), least[run], stretches.hashes(firsts, lasts)
 
 
 def _groups(ids: pa.Array, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -146,12 +161,13 @@ def _anchor_rows(parts: int, length: int):
                 rows = []
                 for group in np.unique(groups):
                     found = Contexts([texts[i] for i in np.flatnonzero(groups == group)], length)
-                    order = np.lexsort((found.text, found.anchors))
+                    order = np.argsort(found.anchors)
                     anchors, text = found.anchors[order], found.text[order]
                     new = np.ones(len(anchors), bool)
                     new[1:] = anchors[1:] != anchors[:-1]
                     at = np.flatnonzero(new)
-                    several = text[np.append(at[1:], len(text)) - 1] != text[at] if len(at) else np.zeros(0, bool)
+                    several = (np.minimum.reduceat(text, at) != np.maximum.reduceat(text, at) if len(at)
+                               else np.zeros(0, bool))
                     anchors = anchors[at] & ~np.uint64(1) | several.astype(np.uint64)
                     part = (anchors >> np.uint64(1)) % np.uint64(parts)
                     order = np.argsort(part, kind="stable")
@@ -204,11 +220,12 @@ def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, list[bytes]]:
 
 def _least_ids(found: Contexts, ids: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct contexts among the ``chosen``: where one is, their hashes, and the smallest id that holds each."""
-    order = chosen[np.lexsort((ids[found.text[chosen]], found.hashes[chosen]))]
+    order = chosen[np.argsort(found.hashes[chosen])]
+    hashes = found.hashes[order]
     new = np.ones(len(order), bool)
-    new[1:] = found.hashes[order][1:] != found.hashes[order][:-1]
-    at = order[new]
-    return at, found.hashes[at], ids[found.text[at]]
+    new[1:] = hashes[1:] != hashes[:-1]
+    holders = ids[found.text[order]]
+    return order[new], hashes[new], np.minimum.reduceat(holders, np.flatnonzero(new)) if len(order) else holders
 
 
 def _shared_contexts(parts: int, length: int):
@@ -250,15 +267,14 @@ def _judged(length: int):
         earlier = np.repeat(least[:, None], length - GRAM + 1, axis=1)
         _, at_anchor, uses = np.unique(anchors, return_inverse=True, return_counts=True)
         by_anchor, anchors = by_anchor[uses[at_anchor] > 1], anchors[uses[at_anchor] > 1]
-        first, size = 0, 0
+        first, bytes_before = 0, np.append(0, np.cumsum(sizes[one][by_anchor])).tolist()
         new = np.append(np.flatnonzero(np.diff(anchors, prepend=~anchors[:1])), len(anchors))
-        for a, b in zip(new[:-1].tolist(), new[1:].tolist()):
-            size += int(sizes[one][by_anchor[a:b]].sum())
-            if size >= SORT_BYTES or b == len(anchors):
+        for b in new[1:].tolist():
+            if bytes_before[b] - bytes_before[first] >= SORT_BYTES or b == len(anchors):
                 own = by_anchor[first:b]
                 for context, strings in zip(own, first_holders([contexts[i] for i in own], least[own], length)):
                     earlier[context, :len(strings)] = strings
-                first, size = b, 0
+                first = b
         bits = ((earlier[at] < holders[:, None]) << np.arange(earlier.shape[1])).sum(axis=1)
         cuts = np.cumsum([len(x) // 8 for x in rows["hashes"]])[:-1]
         return pd.DataFrame({"group": rows["group"], "hashes": rows["hashes"],
@@ -284,9 +300,11 @@ def _cut_out(length: int):
             _, least_hash, least_id = _least_ids(found, ids, known)
             least = least_id[np.searchsorted(least_hash, found.hashes[known])]
             repeats = np.where(ids[found.text[known]] > least, -1, bits[at[known]])
+            some = repeats != 0
+            repeats, firsts, ends = repeats[some], found.firsts[known[some]], found.lasts[known[some]]
             for i in range(length - GRAM + 1):
-                starts = found.firsts[known] + i
-                starts = starts[(repeats >> i & 1 == 1) & (starts + length <= found.lasts[known])]
+                starts = firsts + i
+                starts = starts[(repeats >> i & 1 == 1) & (starts + length <= ends)]
                 change[starts] += 1  # one context holds each start, so starts differ
                 change[starts + length] -= 1
         gone = np.cumsum(change[:-1]) > 0
