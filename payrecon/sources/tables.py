@@ -22,6 +22,9 @@ from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "v"
 
+#: Tables are written once and kept, so they are packed tighter than by Spark's default.
+COMPRESSION = "zstd"
+
 
 # Small, never-NULL columns that spread each input table evenly when hashed.
 SPREAD_KEYS = {
@@ -141,7 +144,7 @@ def replace_table(df: DataFrame, path: str) -> str:
     """Write ``df`` as the next version of a versioned table and return that version's path."""
     spark = df.sparkSession
     target = version_path(path, max(_started_versions(spark, path), default=0) + 1)
-    df.write.mode("errorifexists").parquet(target)
+    df.write.mode("errorifexists").parquet(target, compression=COMPRESSION)
     return target
 
 
@@ -163,4 +166,4 @@ def refresh_table(df: DataFrame, path: str) -> str:
 
 def append_table(df: DataFrame, path: str) -> None:
     """Append a batch result to a table."""
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").parquet(path, compression=COMPRESSION)

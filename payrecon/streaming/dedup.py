@@ -49,7 +49,8 @@ def append_first_arrivals(rows: DataFrame, path: str, folder: str, key: str, eve
     """Add a micro-batch's first arrivals per ``key`` to the table at ``path``, in a ``folder`` of its own.
 
     ``folder`` is ``<query>/<batch>``, where the batches of a query ascend as
-    text.  ``order`` is the arrival order among the rows of a key;
+    text.  ``order`` is the arrival order among the rows of a key, which must
+    tell apart all but copies, so that rows are shuffled once and not twice;
     ``written_at`` names a column to stamp with the processing time.  Rows
     without an event time are never late.  A micro-batch that is already in the
     log is left alone, and the partial output of a failed attempt is replaced,
@@ -70,14 +71,14 @@ def append_first_arrivals(rows: DataFrame, path: str, folder: str, key: str, eve
 
     seen = Observation()
     counted = rows.observe(seen, F.max(F.unix_micros(event_time)).alias("latest_us"), F.count_if(late).alias("late_rows"))
-    first = first_arrival(counted.where(~late), key, order)
+    first = first_arrival(counted.where(~late), key, order, ties_by_hash=True)
     if remembered:
         earlier = (spark.read.schema(rows.schema).parquet(*[f"{path}/{name}" for name in remembered])
                    .where(F.col(event_time) > F.timestamp_micros(F.lit(watermark - delay))).select(key))
         first = first.join(earlier, key, "left_anti").select(*rows.columns)
     if written_at is not None:
         first = first.withColumn(written_at, F.current_timestamp())
-    first.write.mode("overwrite").parquet(f"{path}/{folder}")
+    first.write.mode("overwrite").parquet(f"{path}/{folder}", compression=tables.COMPRESSION)
 
     latest = seen.get["latest_us"]
     if latest is not None:

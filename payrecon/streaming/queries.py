@@ -36,7 +36,7 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, name: str,
                   available_now: bool = True) -> StreamingQuery:
     """Start an append-only Parquet sink with a checkpoint; ``available_now`` drains input and stops."""
     writer = (df.writeStream.format("parquet").outputMode("append").queryName(name)
-              .option("checkpointLocation", checkpoint).option("path", path))
+              .option("checkpointLocation", checkpoint).option("path", path).option("compression", tables.COMPRESSION))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -104,7 +104,7 @@ def settlement_bronze_stream(spark: SparkSession, landing: str, path: str, check
     def write(batch: DataFrame, folder: str) -> None:
         target = f"{path.rstrip('/')}/{folder}"
         if not tables.path_exists(spark, f"{target}/_SUCCESS"):
-            settlement_bronze_rows(batch, run_id).write.mode("overwrite").parquet(target)
+            settlement_bronze_rows(batch, run_id).write.mode("overwrite").parquet(target, compression=tables.COMPRESSION)
 
     return batch_stream(rows, write, checkpoint, name, available_now)
 

@@ -8,6 +8,7 @@ from payrecon.schemas import PAYMENT_FIELDS, SETTLEMENT_FIELDS
 from payrecon.sources import tables
 from payrecon.sources.files import export_csv, read_csv_folder
 from payrecon.sources.topic import encode_keyed_json, kafka_options
+from payrecon.streaming import dedup as streaming_dedup
 from tests.rows import messages, payload
 
 
@@ -53,3 +54,10 @@ def test_create_once_keeps_the_first_version(spark):
     assert tables.create_once(spark.range(3), path)
     assert not tables.create_once(spark.range(10), path)
     assert tables.read_table(spark, path).count() == 3
+
+
+def test_micro_batches_are_packed_tightly(spark):
+    path = f"{tables.new_workspace(spark, 'test-packed')}/silver"
+    rows = spark.sql("SELECT id % 3 AS id, timestamp_seconds(1706608800 + id) AS at, id AS n FROM range(9)")
+    streaming_dedup.append_first_arrivals(rows, path, "q/b0", "id", "at", 1200, ["n"])
+    assert all(".zstd." in name for name in spark.read.parquet(f"{path}/q/b0").inputFiles())
