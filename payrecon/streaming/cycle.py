@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from payrecon.operators import parse, quality
+from payrecon.operators import parse, quality, reconcile
 from payrecon.plans import batch
 from payrecon.sources import tables
 from payrecon.sources.topic import read_message_stream, read_topic
@@ -66,6 +66,9 @@ RUNS_SCHEMA = T.StructType([
 ])
 
 
+# Which versions of the silver tables' logs a version of the reconciled table was made from.
+MADE_FROM_SCHEMA = "reconciled long, payments long, settlements long"
+
 # Name of the count that plain appends observe.
 WRITTEN = "written"
 
@@ -234,7 +237,7 @@ def _run_stages(spark: SparkSession, inputs: Inputs, layout: PipelineLayout, as_
     payments = Q.read_appended(spark, layout.table("payments_silver"),
                                parse.stamp_lineage(standardized, "silver_processed_timestamp").schema)
     settlements = Q.read_appended(spark, layout.table("settlements_silver"), valid_settlements.schema)
-    version = tables.refresh_table(batch.reconciled(payments, settlements, as_of), layout.table("reconciled"))
+    version = _refresh_reconciled(spark, layout, payments, settlements, as_of)
     log.wrote("reconciled", spark.read.parquet(version).count())
     log.completed("reconciled")
     # The reconciled table is versioned: read it with payrecon.sources.tables.read_table.
@@ -248,6 +251,27 @@ def _run_stages(spark: SparkSession, inputs: Inputs, layout: PipelineLayout, as_
         "settlements_silver", "settlements_quarantine", "reconciled", "stream_progress", "runs")}
 
 
+def _refresh_reconciled(spark: SparkSession, layout: PipelineLayout, payments: DataFrame, settlements: DataFrame,
+                        as_of: datetime | None) -> str:
+    """Rewrite the reconciled table and return the path of its new version.
+
+    If neither silver table has grown since the newest version was made, its
+    records are still matched rightly; they only age, so they are classified
+    anew without another join.
+    """
+    path, memory = layout.table("reconciled"), layout.table("reconciled_from")
+    newest = lambda table: next(iter(tables.newest_versions(spark, table)), 0)
+    silver = tuple(newest(f"{layout.table(name)}_batches") for name in ("payments_silver", "settlements_silver"))
+    made_from = tables.read_table(spark, memory).first() if tables.table_exists(spark, memory) else None
+    if made_from is not None and tuple(made_from) == (newest(path), *silver):
+        records = reconcile.classify_elapsed(tables.read_table(spark, path).drop("reconciliation", "flag"), as_of)
+    else:
+        records = batch.reconciled(payments, settlements, as_of)
+    version = tables.refresh_table(records, path)
+    tables.replace_table(spark.createDataFrame([(newest(path), *silver)], MADE_FROM_SCHEMA).coalesce(1), memory)
+    return version
+
+
 def run_counts(spark: SparkSession, layout: PipelineLayout) -> DataFrame:
     """Per run of this pipeline: bronze, rescued and rejected row counts and the rejection rates.
 

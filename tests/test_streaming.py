@@ -178,3 +178,22 @@ def test_a_failed_write_does_not_block_the_next_version(spark):
     assert tables.read_table(spark, path).count() == 1
     tables.replace_table(spark.range(3), path)
     assert tables.read_table(spark, path).count() == 3 and tables.newest_versions(spark, path, None) == [3, 1]
+
+
+def test_a_run_without_new_rows_ages_the_reconciled_records_without_a_join(spark, monkeypatch):
+    root = tables.new_workspace(spark, "test-aging")
+    _land_messages(spark, f"{root}/messages", [payload(txn_id="A", status="PENDING", code=None, initiated="2024-01-31T10:00:00Z")],
+                   datetime(2024, 1, 31, 10, 0, tzinfo=UTC))
+    _land_csv(f"{root}/settlements", "s.csv", ["Z,RZ,5.00,PENDING,2024-01-30,2024-01-30T11:00:00Z"])
+    inputs = cycle.Inputs(settlement_landing=f"{root}/settlements", message_files=f"{root}/messages")
+    layout, joins, join = cycle.PipelineLayout(f"{root}/pipeline"), [], batch.reconciled
+    monkeypatch.setattr(batch, "reconciled", lambda *args: joins.append(1) or join(*args))
+
+    def outcomes(as_of):
+        paths = cycle.run_incremental(spark, inputs, layout, as_of)
+        return {r.upi_txn_id or r.settlement_txn_id: r.reconciliation for r in tables.read_table(spark, paths["reconciled"]).collect()}
+
+    assert outcomes(AS_OF) == {"A": "PENDING WITHIN SLA", "Z": "ORPHAN RECORD"} and len(joins) == 1
+    assert outcomes(AS_OF + timedelta(days=3)) == {"A": "DISCREPANCY STALE PENDING", "Z": "ORPHAN RECORD"} and len(joins) == 1
+    _land_csv(f"{root}/settlements", "t.csv", ["A,RA,100.00,SETTLED,2024-01-31,2024-01-31T11:00:00Z"])
+    assert outcomes(AS_OF) == {"A": "SETTLED RECONCILED", "Z": "ORPHAN RECORD"} and len(joins) == 2
