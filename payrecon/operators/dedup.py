@@ -57,3 +57,14 @@ def last_arrival(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     rest = [c for c in df.columns if c != key]
     last = df.groupBy(key).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_last"))
     return last.select(*[F.col(key) if c == key else F.col(f"_last.`{c}`").alias(c) for c in df.columns])
+
+
+def first_and_last_arrival(df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``key, first, last``: the ``columns`` of the rows that ``first_arrival`` (ties by hash) and ``last_arrival`` keep.
+
+    Both come from one pass over ``df``, whose rows are parsed and shuffled once.
+    """
+    others = [F.col(c) for c in df.columns if c != key and c not in order]
+    row = F.struct(*[c for c in columns if c != key])
+    return df.groupBy(key).agg(F.min_by(row, F.struct(*order, F.xxhash64(*others))).alias("first"),
+                               F.max_by(row, F.struct(*order)).alias("last"))

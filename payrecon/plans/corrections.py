@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from payrecon.functions import decimal_from_text, minute_from_text, without_group_commas
 from payrecon.operators import parse, quality
 from payrecon.operators.daily import PAYMENT_SIDE, SETTLEMENT_SIDE
-from payrecon.operators.dedup import PAYMENT_ARRIVAL, SETTLEMENT_ARRIVAL, dedup_payments, first_arrival, last_arrival
+from payrecon.operators.dedup import (
+    PAYMENT_ARRIVAL,
+    SETTLEMENT_ARRIVAL,
+    dedup_payments,
+    first_and_last_arrival,
+    first_arrival,
+    last_arrival,
+)
 from payrecon.operators.reconcile import RECONCILED_COLUMNS
 from payrecon.plans import batch, jobs
 from payrecon.schemas import SETTLEMENT_FIELDS
@@ -74,12 +81,12 @@ def apply_late_corrections(spark: SparkSession, tables_dir: str, as_of: datetime
     spark.conf.set("spark.sql.session.timeZone", time_zone)
     root = tables_root or tables.lasting_workspace(spark, tables_dir, "corrections")
     rows = tables.input_table(spark, tables_dir, "settlement_rows")
-    payments = batch.payment_tables(tables.input_table(spark, tables_dir, "payment_messages"), as_of, silver_columns=PAYMENT_SIDE)
+    payments = batch.payment_tables(tables.input_table(spark, tables_dir, "payment_messages"), as_of)
     sent = payments.standardized.select(*dict.fromkeys([*PAYMENT_SIDE, *PAYMENT_ARRIVAL]))
-    first_paid = jobs.stored(payments.silver.select(*PAYMENT_SIDE), "first-payments")
+    arrivals = jobs.stored(first_and_last_arrival(sent, "txn_id", PAYMENT_ARRIVAL, PAYMENT_SIDE), "payment-arrivals")
+    first_paid, last_paid = (arrivals.select("txn_id", f"{which}.*").select(*PAYMENT_SIDE) for which in ("first", "last"))
     first_settled = jobs.stored(batch.settlement_tables(rows).silver.select(*SETTLEMENT_SIDE), "first-settlements")
-    paid = _corrected(spark, f"{root}/payments_silver", first_paid,
-                      last_arrival(sent, "txn_id", PAYMENT_ARRIVAL).select(*PAYMENT_SIDE))
+    paid = _corrected(spark, f"{root}/payments_silver", first_paid, last_paid)
     settled = _corrected(spark, f"{root}/settlements_silver", first_settled, last_settlements(rows))
     after = batch.reconciled(paid, settled, as_of).select(*RECONCILED_COLUMNS)
     tables.refresh_table(after, f"{root}/reconciled")

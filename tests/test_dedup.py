@@ -1,6 +1,12 @@
 from pyspark.sql import functions as F
 
-from payrecon.operators.dedup import dedup_payments, dedup_settlements, first_arrival
+from payrecon.operators.dedup import (
+    dedup_payments,
+    dedup_settlements,
+    first_and_last_arrival,
+    first_arrival,
+    last_arrival,
+)
 from payrecon.plans import batch
 from tests.rows import AS_OF, messages, payload, settlements
 
@@ -39,3 +45,12 @@ def test_settlement_dedup_orders_by_file_then_line(spark):
     rows = {r.txn_id: r for r in dedup_settlements(valid).collect()}
     assert rows["S"].source_file == "incoming/a_r1.csv"
     assert " S" in rows
+
+
+def test_first_and_last_arrival_in_one_pass(spark):
+    rows = spark.createDataFrame([("a", 2, "y", 1), ("a", 1, "x", 2), ("a", 3, None, 3), ("b", 1, "z", 4), (None, 5, "n", 5)],
+                                 "id string, at int, value string, n int")
+    both = first_and_last_arrival(rows, "id", ["at"], ["id", "value", "n"])
+    for which, alone in (("first", first_arrival), ("last", last_arrival)):
+        found = both.select("id", f"{which}.*").collect()
+        assert sorted(map(tuple, found), key=str) == sorted(map(tuple, alone(rows, "id", ["at"]).drop("at").collect()), key=str)
