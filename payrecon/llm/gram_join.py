@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from payrecon.llm.bytewise import Words, mix, powers, text_slices
 from payrecon.llm.components import connected_components
-from payrecon.llm.hot_keys import join_counted
+from payrecon.llm.id_bits import probably_listed
 from payrecon.llm.scratch import materialize
 
 GRAM_WORDS = 5
@@ -65,11 +65,13 @@ def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's whole set in place of its text; the other columns stay."""
     for batch in batches:
+        kept = [name for name in batch.schema.names if name != "text"]
         for first, last, texts in text_slices(batch):
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id")[first:last], batch.column("component")[first:last],
-                 pa.array([x.tobytes() for x in gram_sets(texts)], pa.binary())], ["doc_id", "component", "grams"])
+                [*(batch.column(name)[first:last] for name in kept),
+                 pa.array([x.tobytes() for x in gram_sets(texts)], pa.binary())], [*kept, "grams"])
 
 
 def _gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,22 +212,22 @@ def _links_between(docs: DataFrame, paths: DataFrame, reached: DataFrame) -> Dat
     every gram; a set that is the smallest for very many rows has several
     blocks.  Where a gram has more sets than a block holds, these are cut into
     shares of which every two meet, except those of its largest component.
+    A set holds a gram once, so none has a large share of all rows.
     """
     on = (paths.join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
           .select("path", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     several = F.min("component") < F.max("component")
     mixed = on.groupBy("path").agg(several.alias("mixed")).where("mixed").select("path")
     apart = materialize(on.join(mixed, "path").select("doc_id", "component").distinct(), "ids-apart")
-    sets = docs.select("doc_id", "text").join(apart, "doc_id").select("doc_id", "component", "text")
+    sets = probably_listed(docs.select("doc_id", "text"), apart, "doc_id").join(apart, "doc_id")
+    sets = sets.select("doc_id", "component", "text")
     sets = materialize(sets.mapInArrow(_sets, sets.drop("text").schema.add("grams", "binary"))
                        .where("length(grams) > 8"), "sets-apart")
     grams = sets.mapInArrow(_gram_rows, sets.drop("grams").schema.add("size", "long").add("gram", "long"))
-    common = materialize(grams.groupBy("gram").agg(F.count("*").alias("held"), several.alias("mixed"))
-                         .where("mixed").select("gram", "held", F.col("held").alias("n")), "common-grams")
-    total = common.agg(F.coalesce(F.sum("held"), F.lit(0))).first()[0]
-    one = Window.partitionBy("doc_id", "component", "size")
+    same, one = Window.partitionBy("gram"), Window.partitionBy("doc_id", "component", "size")
+    mixed = F.min("component").over(same) < F.max("component").over(same)
     first = materialize(
-        join_counted(grams, common, "gram", total)
+        grams.withColumn("n", F.count("*").over(same)).withColumn("mixed", mixed).where("mixed")
         .withColumn("nth", F.row_number().over(one.orderBy("n", "gram"))).withColumn("others", F.count("*").over(one))
         .where(F.col("size") - F.col("others") + F.col("nth") <= F.floor(F.col("size") / 5) + 1)
         .select("gram", "doc_id", "component").distinct(), "first-grams")
@@ -243,11 +245,12 @@ def _links_between(docs: DataFrame, paths: DataFrame, reached: DataFrame) -> Dat
     share = F.when(is_main, F.pmod(spot, "mains")).otherwise(F.col("mains") + F.pmod(spot, "rest"))
     others = F.explode(F.sequence(F.when(is_main, F.col("mains")).otherwise(0), F.col("mains") + F.col("rest") - 1))
     block = F.when(F.col("mains") > 0, F.col("gram")).otherwise(F.pmod("place", F.lit(total // BLOCK_SETS + 1)))
-    placed = (join_counted(first, holders, "gram", total)
-              .select("doc_id", block.alias("block"), share.alias("share"), others.alias("other"))
-              .select("doc_id", "block", F.least("share", "other").alias("low"), F.greatest("share", "other").alias("high"))
-              .distinct())
-    return sets.join(placed, "doc_id").groupBy("block", "low", "high").applyInPandas(_met, "a long, b long")
+    placed = materialize(
+        first.join(holders, "gram")
+        .select("doc_id", block.alias("block"), share.alias("share"), others.alias("other"))
+        .select("doc_id", "block", F.least("share", "other").alias("low"), F.greatest("share", "other").alias("high"))
+        .distinct(), "placed-sets")
+    return probably_listed(sets, placed, "doc_id").join(placed, "doc_id").groupBy("block", "low", "high").applyInPandas(_met, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -274,10 +277,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     paths = _shared_paths(sets)
     groups = _candidates(sets, paths)
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-    texts = docs.select("doc_id", "text").join(
-        groups.select(F.col("node").alias("doc_id"), "component"), "doc_id").select("doc_id", "component", "text")
-    whole = materialize(texts.mapInArrow(_sets, texts.drop("text").schema.add("grams", "binary"))
-                        .join(blocks, "component"), "candidate-sets")
+    members = groups.join(blocks, "component").select(F.col("node").alias("doc_id"), "component", "blocks")
+    texts = (probably_listed(docs.select("doc_id", "text"), members, "doc_id").join(members, "doc_id")
+             .select("doc_id", "component", "blocks", "text"))
+    whole = materialize(texts.mapInArrow(_sets, texts.drop("text").schema.add("grams", "binary")), "candidate-sets")
     pivot = F.col("doc_id") == F.col("component")
     home = F.pmod(F.xxhash64("doc_id"), "blocks")
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
