@@ -1,11 +1,11 @@
 """First-arrival deduplication for batch input.
 
 The survivor of each key is the row that arrived first by an explicit arrival
-order.  It is computed as ``min_by(row, arrival)`` per key, an ordinary
-aggregate: Spark combines it map-side before the shuffle, so a key that holds a
-large share of all rows (a client re-sending one transaction all month) is
-reduced to one row per input partition instead of landing whole in one task,
-as a ``row_number`` window over the key would do.
+order.  It is computed as the least row per key, with the arrival order in
+front, an ordinary aggregate: Spark combines it map-side before the shuffle, so
+a key that holds a large share of all rows (a client re-sending one transaction
+all month) is reduced to one row per input partition instead of landing whole in
+one task, as a ``row_number`` window over the key would do.
 """
 
 from __future__ import annotations
@@ -20,19 +20,16 @@ PAYMENT_ARRIVAL = ("timestamp", "partition", "offset", "topic")
 SETTLEMENT_ARRIVAL = ("source_file", "line_no")
 
 
-def first_arrival(df: DataFrame, key: str, order: Sequence[str], ties_by_hash: bool = False) -> DataFrame:
+def first_arrival(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per distinct ``key``: the row that is first in ``order``, unchanged.
 
     Rows that tie in ``order`` are ranked by their remaining columns in column
     order (ascending, NULL first), so identical repeats collapse and the
-    survivor never depends on partitioning or task timing.  ``ties_by_hash``
-    ranks them by one hash of those columns instead: as stable, and the shuffle
-    carries each column once.  Use it where ties are copies of one row.
+    survivor never depends on partitioning or task timing.  The shuffle carries
+    each column once.
     """
-    rest = [c for c in df.columns if c != key]
-    others = [F.col(c) for c in rest if c not in order]
-    ordering = F.struct(*order, *([F.xxhash64(*others)] if ties_by_hash and others else others))
-    first = df.groupBy(key).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), ordering).alias("_first"))
+    ranked = dict.fromkeys([*order, *[c for c in df.columns if c != key]])
+    first = df.groupBy(key).agg(F.min(F.struct(*[F.col(c) for c in ranked])).alias("_first"))
     # The grouping key is passed through as is, so the output stays hash
     # partitioned on it and a following join on the key needs no new shuffle.
     return first.select(*[F.col(key) if c == key else F.col(f"_first.`{c}`").alias(c) for c in df.columns])
@@ -44,7 +41,7 @@ def dedup_payments(standardized: DataFrame) -> DataFrame:
     These four name one message, so ties are copies of it and the survivor does
     not depend on the columns that ``standardized`` carries.
     """
-    return first_arrival(standardized, "txn_id", PAYMENT_ARRIVAL, ties_by_hash=True)
+    return first_arrival(standardized, "txn_id", PAYMENT_ARRIVAL)
 
 
 def dedup_settlements(valid: DataFrame) -> DataFrame:
@@ -60,7 +57,7 @@ def last_arrival(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
 
 def first_and_last_arrival(df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """``key, first, last``: the ``columns`` of the rows that ``first_arrival`` (ties by hash) and ``last_arrival`` keep.
+    """``key, first, last``: the ``columns`` of the rows that ``first_arrival`` and ``last_arrival`` keep.
 
     Both come from one pass over ``df``, whose rows are parsed and shuffled once.
     """

@@ -164,6 +164,32 @@ def refresh_table(df: DataFrame, path: str) -> str:
     return replace_table(df, path)
 
 
+def write_hashed(df: DataFrame, path: str, key: str, parts: int) -> None:
+    """Write the folder ``path`` with its rows hashed by ``key`` into ``parts`` parts, for ``read_hashed``.
+
+    Only Spark's catalog can write a table this way, so it knows the folder by a passing name meanwhile.
+    """
+    name = f"hashed_{uuid.uuid4().hex}"
+    (df.write.format("parquet").mode("overwrite").bucketBy(parts, key)
+     .options(path=path, compression=COMPRESSION).saveAsTable(name))
+    df.sparkSession.sql(f"DROP TABLE {name}")
+
+
+def read_hashed(spark: SparkSession, path: str, schema: StructType, key: str, parts: int) -> DataFrame:
+    """Read every folder below ``path`` that ``write_hashed`` wrote.
+
+    Tables hashed into equally many parts are joined on their keys without a shuffle.
+    """
+    name, place = f"hashed_{uuid.uuid4().hex}", path.replace("\\", "\\\\").replace("'", "\\'")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') "
+              f"CLUSTERED BY (`{key}`) INTO {parts} BUCKETS LOCATION '{place}'")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append a batch result to a table."""
     df.write.mode("append").parquet(path, compression=COMPRESSION)

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from payrecon.operators import parse, quality, reconcile
+from payrecon.operators import quality, reconcile
 from payrecon.plans import batch
 from payrecon.sources import tables
 from payrecon.sources.topic import read_message_stream, read_topic
@@ -132,7 +132,8 @@ def written_rows(spark: SparkSession, progress: StreamingQueryProgress, table: s
     if observed is not None:
         return observed.rows
     folder = f"{table}/{Q.batch_folder(progress['id'], progress['batchId'])}"
-    return spark.read.parquet(folder).count() if tables.path_exists(spark, f"{folder}/_SUCCESS") else 0
+    # A folder without any row may hold no file that tells a schema.
+    return spark.read.schema("folder string").parquet(folder).count() if tables.path_exists(spark, f"{folder}/_SUCCESS") else 0
 
 
 def progress_rows(job_run_id: str, query: StreamingQuery, drops: dict[str, Row] | None = None) -> list[tuple]:
@@ -234,9 +235,8 @@ def _run_stages(spark: SparkSession, inputs: Inputs, layout: PipelineLayout, as_
         start(Q.settlement_quarantine(settlement_stream(), job_run_id), "settlements_quarantine",
               "settlements_quarantine"))
 
-    payments = Q.read_appended(spark, layout.table("payments_silver"),
-                               parse.stamp_lineage(standardized, "silver_processed_timestamp").schema)
-    settlements = Q.read_appended(spark, layout.table("settlements_silver"), valid_settlements.schema)
+    payments = Q.read_payment_silver(spark, layout.table("payments_silver"))
+    settlements = Q.read_settlement_silver(spark, layout.table("settlements_silver"))
     version = _refresh_reconciled(spark, layout, payments, settlements, as_of)
     log.wrote("reconciled", spark.read.parquet(version).count())
     log.completed("reconciled")

@@ -12,7 +12,9 @@ less the delay.  A key is remembered until the watermark reaches its event time
 plus the delay.  A versioned log beside the table gets one row per micro-batch.
 Its newest row holds all that the next micro-batch needs to know: the latest
 event time so far, the folders that may still hold remembered keys, and the last
-micro-batch of every query.  The work of a micro-batch thus depends on the
+micro-batch of every query.  The table is hashed by its key into as many parts
+as a shuffle has when its first micro-batch is written, so joins on the key need
+no shuffle of all that was ever written.  The work of a micro-batch thus depends on the
 rows within the delay and not on how many micro-batches came before.
 """
 
@@ -22,12 +24,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from payrecon.operators.dedup import first_arrival
 from payrecon.sources import tables
 
 LOG_SCHEMA = """folder string, latest_us long, watermark_us long, late_rows long, seen_us long,
-                remembered map<string, long>, done map<string, string>"""
+                remembered map<string, long>, done map<string, string>, parts int"""
 
 
 def batch_log(spark: SparkSession, path: str, newest: int | None = None) -> DataFrame:
@@ -37,7 +40,8 @@ def batch_log(spark: SparkSession, path: str, newest: int | None = None) -> Data
     folder, latest event time and number of rows behind ``watermark_us``.  The
     other columns are the memory after it: ``seen_us`` is the latest event time
     so far, ``remembered`` the latest event time of each folder still needed,
-    and ``done`` the last micro-batch of each query.
+    ``done`` the last micro-batch of each query, and ``parts`` the number of
+    parts that the table is hashed into (NULL for a table begun without any).
     """
     log = f"{path.rstrip('/')}_batches"
     versions = [tables.version_path(log, v) for v in tables.newest_versions(spark, log, newest)]
@@ -71,17 +75,29 @@ def append_first_arrivals(rows: DataFrame, path: str, folder: str, key: str, eve
 
     seen = Observation()
     counted = rows.observe(seen, F.max(F.unix_micros(event_time)).alias("latest_us"), F.count_if(late).alias("late_rows"))
-    first = first_arrival(counted.where(~late), key, order, ties_by_hash=True)
+    first = first_arrival(counted.where(~late), key, order)
     if remembered:
         earlier = (spark.read.schema(rows.schema).parquet(*[f"{path}/{name}" for name in remembered])
                    .where(F.col(event_time) > F.timestamp_micros(F.lit(watermark - delay))).select(key))
         first = first.join(earlier, key, "left_anti").select(*rows.columns)
     if written_at is not None:
         first = first.withColumn(written_at, F.current_timestamp())
-    first.write.mode("overwrite").parquet(f"{path}/{folder}", compression=tables.COMPRESSION)
+    parts = last.parts if last else int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if parts is None:
+        first.write.mode("overwrite").parquet(f"{path}/{folder}", compression=tables.COMPRESSION)
+    else:
+        tables.write_hashed(first, f"{path}/{folder}", key, parts)
 
     latest = seen.get["latest_us"]
     if latest is not None:
         seen_us, remembered = max(latest, seen_us or latest), remembered | {folder: latest}
-    entry = (folder, latest, watermark, seen.get["late_rows"], seen_us, remembered, done | {query: batch})
+    entry = (folder, latest, watermark, seen.get["late_rows"], seen_us, remembered, done | {query: batch}, parts)
     tables.replace_table(spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1), f"{path}_batches")
+
+
+def read_first_arrivals(spark: SparkSession, path: str, schema: StructType, key: str) -> DataFrame:
+    """The table that ``append_first_arrivals`` writes at ``path``, ready to be joined on ``key`` without a shuffle."""
+    last = batch_log(spark, path, newest=1).first()
+    if last is None or last.parts is None:
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    return tables.read_hashed(spark, path, schema, key, last.parts)

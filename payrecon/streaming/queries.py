@@ -22,9 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 from payrecon.operators import parse, quality
 from payrecon.sources import tables
 from payrecon.operators.dedup import PAYMENT_ARRIVAL
-from payrecon.schemas import SETTLEMENT_FIELDS
+from payrecon.schemas import ENVELOPE_SCHEMA, SETTLEMENT_FIELDS
 from payrecon.sources.files import read_csv_stream
-from payrecon.streaming.dedup import append_first_arrivals
+from payrecon.streaming.dedup import append_first_arrivals, read_first_arrivals
 
 PAYMENT_DELAY_SECONDS = 20 * 60
 SETTLEMENT_DELAY_SECONDS = 24 * 60 * 60
@@ -167,6 +167,19 @@ def settlement_silver_stream(valid: DataFrame, path: str, checkpoint: str, name:
                                 SETTLEMENT_STREAM_ARRIVAL)
 
 
+def read_payment_silver(spark: SparkSession, path: str) -> DataFrame:
+    """The payments that ``payment_silver_stream`` has written, hashed by ``txn_id``."""
+    bronze = payment_bronze(spark.createDataFrame([], ENVELOPE_SCHEMA), run_id="")
+    silver = parse.stamp_lineage(quality.standardize_payments(payment_inflated(bronze)), "silver_processed_timestamp")
+    return read_first_arrivals(spark, path, silver.schema, "txn_id")
+
+
+def read_settlement_silver(spark: SparkSession, path: str) -> DataFrame:
+    """The settlements that ``settlement_silver_stream`` has written, hashed by ``txn_id``."""
+    silver = quality.valid_settlements(spark.createDataFrame([], SETTLEMENT_BRONZE_SCHEMA))
+    return read_first_arrivals(spark, path, silver.schema, "txn_id")
+
+
 def settlement_quarantine(bronze: DataFrame, run_id: str | None = None) -> DataFrame:
     out = quality.quarantine_settlements(bronze)
     return out if run_id is None else out.withColumn("run_id", F.lit(run_id))

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 from payrecon.plans import batch
 from payrecon.sources import tables
 from payrecon.streaming import cycle, queries
-from payrecon.streaming.dedup import append_first_arrivals, batch_log
+from payrecon.streaming.dedup import append_first_arrivals, batch_log, read_first_arrivals
 from tests.rows import messages, payload
 
 UTC = timezone.utc
@@ -171,6 +171,18 @@ def test_first_arrivals_over_batches_and_a_replay(spark):
     assert (last.folder, set(last.remembered), last.done) == ("q/b4", {"q/b3", "q/b4"}, {"q": "b4"})
 
 
+def test_tables_of_first_arrivals_join_without_a_shuffle(spark):
+    root = tables.new_workspace(spark, "test-it's-hashed")
+    rows = spark.range(40).selectExpr("CAST(id AS string) AS id", "timestamp_seconds(1706608800 + id) AS at", "id AS n")
+    for batch, part in (("q/b0", "n < 20"), ("q/b1", "n >= 20"), ("q/b2", "n > 99")):
+        append_first_arrivals(rows.where(part), f"{root}/left", batch, "id", "at", 20 * 60, ["n"])
+        append_first_arrivals(rows.where(f"({part}) AND n % 2 = 0"), f"{root}/right", batch, "id", "at", 20 * 60, ["n"])
+    left, right = (read_first_arrivals(spark, f"{root}/{side}", rows.schema, "id") for side in ("left", "right"))
+    joined = left.join(right.select("id", (right.n * 2).alias("twice")), "id", "full_outer")
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.n, r.twice) for r in joined.collect()) == [(n, None if n % 2 else 2 * n) for n in range(40)]
+
+
 def test_a_failed_write_does_not_block_the_next_version(spark):
     path = f"{tables.new_workspace(spark, 'test-versions')}/table"
     tables.replace_table(spark.range(1), path)
