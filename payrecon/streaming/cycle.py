@@ -216,7 +216,6 @@ def _run_stages(spark: SparkSession, inputs: Inputs, layout: PipelineLayout, as_
 
     inflated = Q.payment_inflated(Q.read_table_stream(spark, layout.table("payments_bronze"), pay_bronze.schema),
                                   as_of)
-    await_all(start(inflated, "payments_inflated", "payments_inflated"))
 
     def inflated_stream() -> DataFrame:
         return Q.read_table_stream(spark, layout.table("payments_inflated"), inflated.schema)
@@ -224,16 +223,17 @@ def _run_stages(spark: SparkSession, inputs: Inputs, layout: PipelineLayout, as_
     def settlement_stream() -> DataFrame:
         return Q.read_appended_stream(spark, layout.table("settlements_bronze"), Q.SETTLEMENT_BRONZE_SCHEMA)
 
-    standardized = quality.standardize_payments(quality.valid_payments(inflated_stream()))
-    valid_settlements = quality.valid_settlements(settlement_stream())
+    # Settlements need no parsed payments, so their silver fills the slots that the parse leaves idle.
     await_all(
-        start(Q.payment_quarantine(inflated_stream(), job_run_id), "payments_quarantine", "payments_quarantine"),
-        Q.payment_silver_stream(standardized, layout.table("payments_silver"),
-                                layout.checkpoint("payments_silver")),
-        Q.settlement_silver_stream(valid_settlements, layout.table("settlements_silver"),
+        start(inflated, "payments_inflated", "payments_inflated"),
+        Q.settlement_silver_stream(quality.valid_settlements(settlement_stream()), layout.table("settlements_silver"),
                                    layout.checkpoint("settlements_silver")),
         start(Q.settlement_quarantine(settlement_stream(), job_run_id), "settlements_quarantine",
               "settlements_quarantine"))
+    await_all(
+        start(Q.payment_quarantine(inflated_stream(), job_run_id), "payments_quarantine", "payments_quarantine"),
+        Q.payment_silver_stream(quality.standardize_payments(quality.valid_payments(inflated_stream())),
+                                layout.table("payments_silver"), layout.checkpoint("payments_silver")))
 
     payments = Q.read_payment_silver(spark, layout.table("payments_silver"))
     settlements = Q.read_settlement_silver(spark, layout.table("settlements_silver"))

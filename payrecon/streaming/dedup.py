@@ -45,7 +45,7 @@ def batch_log(spark: SparkSession, path: str, newest: int | None = None) -> Data
     """
     log = f"{path.rstrip('/')}_batches"
     versions = [tables.version_path(log, v) for v in tables.newest_versions(spark, log, newest)]
-    return spark.read.schema(LOG_SCHEMA).parquet(*versions) if versions else spark.createDataFrame([], LOG_SCHEMA)
+    return spark.read.schema(LOG_SCHEMA).parquet(*versions) if versions else spark.createDataFrame([], LOG_SCHEMA).limit(0)
 
 
 def append_first_arrivals(rows: DataFrame, path: str, folder: str, key: str, event_time: str, delay_seconds: int,
