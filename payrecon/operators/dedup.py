@@ -20,16 +20,23 @@ PAYMENT_ARRIVAL = ("timestamp", "partition", "offset", "topic")
 SETTLEMENT_ARRIVAL = ("source_file", "line_no")
 
 
-def first_arrival(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def first_arrival(df: DataFrame, key: str, order: Sequence[str], ties_by_hash: bool = False) -> DataFrame:
     """One row per distinct ``key``: the row that is first in ``order``, unchanged.
 
     Rows that tie in ``order`` are ranked by their remaining columns in column
     order (ascending, NULL first), so identical repeats collapse and the
     survivor never depends on partitioning or task timing.  The shuffle carries
-    each column once.
+    each column once.  ``ties_by_hash`` ranks them by one hash of those columns
+    instead, so that rows are compared by ``order`` and a number only; the
+    shuffle then carries ``order`` twice.  Use it where ties are copies of one row.
     """
-    ranked = dict.fromkeys([*order, *[c for c in df.columns if c != key]])
-    first = df.groupBy(key).agg(F.min(F.struct(*[F.col(c) for c in ranked])).alias("_first"))
+    rest = [c for c in df.columns if c != key]
+    if ties_by_hash:
+        others = [F.col(c) for c in rest if c not in order]
+        least = F.min_by(F.struct(*rest), F.struct(*order, *([F.xxhash64(*others)] if others else [])))
+    else:
+        least = F.min(F.struct(*dict.fromkeys([*order, *rest])))
+    first = df.groupBy(key).agg(least.alias("_first"))
     # The grouping key is passed through as is, so the output stays hash
     # partitioned on it and a following join on the key needs no new shuffle.
     return first.select(*[F.col(key) if c == key else F.col(f"_first.`{c}`").alias(c) for c in df.columns])
@@ -41,7 +48,7 @@ def dedup_payments(standardized: DataFrame) -> DataFrame:
     These four name one message, so ties are copies of it and the survivor does
     not depend on the columns that ``standardized`` carries.
     """
-    return first_arrival(standardized, "txn_id", PAYMENT_ARRIVAL)
+    return first_arrival(standardized, "txn_id", PAYMENT_ARRIVAL, ties_by_hash=True)
 
 
 def dedup_settlements(valid: DataFrame) -> DataFrame:
